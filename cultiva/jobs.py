@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cultiva.plans import differences as _diff
 from cultiva.plans import phases as _phases
 from cultiva.plans import summary as _summary
-from cultiva.sources.tables import read_batches, read_phases, read_readings
+from cultiva.sources.tables import read_batches, read_phases, read_readings, read_sensor_map
 
 
 def _rbp(spark: SparkSession, folder: str):
@@ -53,3 +54,63 @@ def batch_stats_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_rank_within_unit(spark: SparkSession, folder: str) -> DataFrame:
     return _summary.batch_rank_within_unit(*_rbp(spark, folder))
+
+
+def sensor_difference(
+    spark: SparkSession, folder: str, batch_id: str = "KAPL010000", sensor_type: str = "temp"
+) -> DataFrame:
+    return _diff.sensor_difference(*_rbp(spark, folder), batch_id=batch_id, sensor_type=sensor_type)
+
+
+def merged_sensor_difference(spark: SparkSession, folder: str, batch_id: str = "KAPL010000") -> DataFrame:
+    return _diff.merged_sensor_difference(*_rbp(spark, folder), batch_id=batch_id)
+
+
+def all_batch_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.all_batch_differences(*_rbp(spark, folder))
+
+
+def truncated_minute_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.truncated_minute_differences(*_rbp(spark, folder))
+
+
+def nearest_minute_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.nearest_minute_pairs(read_readings(spark, folder), read_sensor_map(spark, folder))
+
+
+def asof_sensor_difference(spark: SparkSession, folder: str, max_lag_seconds: int = 120) -> DataFrame:
+    return _diff.asof_sensor_difference(
+        *_rbp(spark, folder), read_sensor_map(spark, folder), max_lag_seconds=max_lag_seconds
+    )
+
+
+def top_disagreement_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.top_disagreement_minutes(*_rbp(spark, folder))
+
+
+def sensor_disagreement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.sensor_disagreement_summary(*_rbp(spark, folder))
+
+
+def difference_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.difference_histogram(*_rbp(spark, folder))
+
+
+def sensor_calibration_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.sensor_calibration_offsets(*_rbp(spark, folder))
+
+
+def calibration_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.calibration_regression(*_rbp(spark, folder))
+
+
+def sensor_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.sensor_pair_correlation(*_rbp(spark, folder))
+
+
+def difference_drift_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.difference_drift_trend(*_rbp(spark, folder))
+
+
+def approx_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _diff.approx_difference_quantiles(*_rbp(spark, folder))

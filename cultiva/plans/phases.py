@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cultiva.functions.labels import is_production
 from cultiva.operators.current import current_readings
 from cultiva.operators.intervals import (
     CULTIVATION,
     DEFAULT_BIN_SECONDS,
     batch_phase_matches,
-    production_phases,
     readings_in_phases,
 )
 
@@ -28,9 +28,25 @@ def check_sensors(names: Sequence[str]) -> list[str]:
     return names
 
 
-def production_cultivation(batches: DataFrame, phases: DataFrame, phase: str = CULTIVATION) -> DataFrame:
-    """Batch-phase matches of production batches with phases labelled exactly ``phase``."""
-    return production_phases(batch_phase_matches(batches, phases), phase)
+def production_cultivation(
+    batches: DataFrame,
+    phases: DataFrame,
+    phase: str = CULTIVATION,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Batch-phase matches with phases labelled exactly ``phase``.
+
+    Batch rows are the production rows, or, when ``batch_id`` is given, the
+    rows carrying exactly that id (test ids included).  Both tables are
+    filtered before the range join, so only the relevant intervals are
+    expanded into bins.
+    """
+    if batch_id is None:
+        b = batches.where(is_production("batch_id"))
+    else:
+        b = batches.where(F.col("batch_id") == F.lit(batch_id))
+    p = phases.where(F.col("batch_phase") == phase)
+    return batch_phase_matches(b, p)
 
 
 def phase_readings(

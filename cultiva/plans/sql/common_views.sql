@@ -25,3 +25,20 @@ rip AS (
          c.sensor, c.ts, c.value
   FROM pc JOIN cur c ON c.unit = pc.unit AND c.ts BETWEEN pc.phase_start AND pc.phase_end
 ),
+typed AS (
+  SELECT c.*,
+         CASE WHEN sensor IN ('temp1', 'temp2') THEN 'temp' ELSE 'ph' END AS sensor_type,
+         CASE WHEN sensor IN ('temp1', 'ph1') THEN 1 ELSE 2 END AS channel
+  FROM cur c WHERE sensor IN ('temp1', 'temp2', 'ph1', 'ph2')
+),
+dpairs AS (
+  SELECT r.batch_row_id, r.phase_row_id, r.unit, r.batch_id, t1.sensor_type,
+         date_trunc('minute', r.ts + INTERVAL 30 SECOND) AS date, t1.ts AS ts_1, r.ts AS ts_2,
+         t1.value AS value_1, r.value AS value_2,
+         CASE WHEN isnan(r.value) OR isnan(t1.value) THEN 'NaN'::DOUBLE ELSE r.value - t1.value END AS difference
+  FROM rip r JOIN typed t1
+    ON t1.unit = r.unit AND t1.channel = 1
+   AND t1.sensor_type = CASE r.sensor WHEN 'temp2' THEN 'temp' ELSE 'ph' END
+   AND date_trunc('minute', t1.ts + INTERVAL 30 SECOND) = date_trunc('minute', r.ts + INTERVAL 30 SECOND)
+  WHERE r.sensor IN ('temp2', 'ph2')
+),
