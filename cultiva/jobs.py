@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cultiva.plans import differences as _diff
+from cultiva.plans import interval_reports as _ir
+from cultiva.plans import phase_analytics as _pa
 from cultiva.plans import phases as _phases
+from cultiva.plans import readings_reports as _rr
 from cultiva.plans import summary as _summary
 from cultiva.sources.tables import read_batches, read_phases, read_readings, read_sensor_map
 
@@ -114,3 +117,99 @@ def difference_drift_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return _diff.approx_difference_quantiles(*_rbp(spark, folder))
+
+
+def daily_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.daily_sensor_stats(read_readings(spark, folder))
+
+
+def minute_downsample(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.minute_downsample(read_readings(spark, folder))
+
+
+def reading_gaps(spark: SparkSession, folder: str, min_gap_seconds: float = 300) -> DataFrame:
+    return _rr.reading_gaps(read_readings(spark, folder), min_gap_seconds)
+
+
+def latest_reading_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.latest_reading_per_sensor(read_readings(spark, folder))
+
+
+def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.late_file_report(read_readings(spark, folder))
+
+
+def fault_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.fault_value_report(read_readings(spark, folder))
+
+
+def check_unique_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.check_unique_readings(read_readings(spark, folder))
+
+
+def approx_distinct_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.approx_distinct_minutes(read_readings(spark, folder))
+
+
+def stratified_reading_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return _rr.stratified_reading_sample(read_readings(spark, folder), fraction, seed)
+
+
+def rolling_mean_10min(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.rolling_mean_10min(read_readings(spark, folder))
+
+
+def minute_grid_interpolation(spark: SparkSession, folder: str) -> DataFrame:
+    return _rr.minute_grid_interpolation(read_readings(spark, folder))
+
+
+def batch_phase_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.batch_phase_match_rows(read_batches(spark, folder), read_phases(spark, folder))
+
+
+def production_batch_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.production_batch_ids(read_batches(spark, folder))
+
+
+def batch_phase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.batch_phase_summary(read_batches(spark, folder), read_phases(spark, folder))
+
+
+def coalesce_unit_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.coalesce_unit_runs(read_batches(spark, folder))
+
+
+def orphan_phases(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.orphan_phases(read_batches(spark, folder), read_phases(spark, folder))
+
+
+def phases_outlasting_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.phases_outlasting_batch(read_batches(spark, folder), read_phases(spark, folder))
+
+
+def overlapping_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.overlapping_batches(read_batches(spark, folder))
+
+
+def unit_utilization_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.unit_utilization_monthly(read_batches(spark, folder))
+
+
+def batch_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.batch_kind_counts(read_batches(spark, folder))
+
+
+def time_weighted_batch_means(spark: SparkSession, folder: str) -> DataFrame:
+    return _pa.time_weighted_batch_means(*_rbp(spark, folder))
+
+
+def outlier_readings(spark: SparkSession, folder: str, k: float = 4.0) -> DataFrame:
+    return _pa.outlier_readings(*_rbp(spark, folder), k=k)
+
+
+def golden_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return _pa.golden_batch_profile(*_rbp(spark, folder))
+
+
+def approx_batch_medians(spark: SparkSession, folder: str) -> DataFrame:
+    return _pa.approx_batch_medians(*_rbp(spark, folder))

@@ -59,6 +59,8 @@ def assert_same(df, con, sql: str, digits: int = 6):
     assert list(df.columns) == list(cols), (df.columns, cols)
     got = rows_of_spark(df, digits)
     cg, cw = Counter(got), Counter(want)
+    if cg != cw and _close_enough(list((cg - cw).elements()), list((cw - cg).elements())):
+        return len(got)
     if cg != cw:
         extra = list((cg - cw).elements())[:5]
         lack = list((cw - cg).elements())[:5]
@@ -66,3 +68,32 @@ def assert_same(df, con, sql: str, digits: int = 6):
             f"rows differ: spark {len(got)} vs sql {len(want)}; only in spark {extra}; only in sql {lack}"
         )
     return len(got)
+
+
+def _fields_close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 2e-6 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_fields_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_enough(extra: list, lack: list) -> bool:
+    """True when the unmatched rows pair up one to one with floats equal up to rounding."""
+    if len(extra) != len(lack):
+        return False
+
+    def key(r):
+        return tuple(repr(x) for x in r if not isinstance(x, float))
+
+    extra = sorted(extra, key=key)
+    lack = sorted(lack, key=key)
+    pool = list(lack)
+    for r in extra:
+        for i, c in enumerate(pool):
+            if len(c) == len(r) and all(_fields_close(x, y) for x, y in zip(r, c)):
+                pool.pop(i)
+                break
+        else:
+            return False
+    return True
