@@ -16,7 +16,12 @@ from cultiva.plans import phase_analytics as _pa
 from cultiva.plans import phases as _phases
 from cultiva.plans import readings_reports as _rr
 from cultiva.plans import summary as _summary
-from cultiva.sources.tables import read_batches, read_phases, read_readings, read_sensor_map
+from cultiva.plans import ingest as _ingest
+from cultiva.plans import merge as _merge
+from cultiva.session import scratch_path
+from cultiva.sources import landed as _landed
+from cultiva.sources.store import TableStore
+from cultiva.sources.tables import read_batches, read_landed, read_phases, read_readings, read_sensor_map
 
 
 def _rbp(spark: SparkSession, folder: str):
@@ -213,3 +218,89 @@ def golden_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_batch_medians(spark: SparkSession, folder: str) -> DataFrame:
     return _pa.approx_batch_medians(*_rbp(spark, folder))
+
+
+def _store(spark: SparkSession, folder: str, store_root: str | None, label: str) -> TableStore:
+    """A store over the stored tables of ``folder`` whose new commits go to ``store_root``.
+
+    Without ``store_root`` the commits go to a fresh folder under the
+    session's checkpoint folder, leaving ``folder`` untouched.
+    """
+    return TableStore(spark, store_root or scratch_path(spark, label), base=folder)
+
+
+def scan_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _landed.scan_sensor_files(read_landed(spark, folder), read_sensor_map(spark, folder)).select(
+        "file_name", "line_no", "timestamp", "value"
+    )
+
+
+def scan_batch_info_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _landed.scan_batch_info_files(read_landed(spark, folder)).select(
+        "file_name", "unit", "line_no", "start_date", "end_date", "batch_id"
+    )
+
+
+def scan_batch_phase_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _landed.scan_batch_phase_files(read_landed(spark, folder)).select(
+        "file_name", "unit", "line_no", "start_date", "end_date", "batch_phase"
+    )
+
+
+def route_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _landed.route_files(read_landed(spark, folder), read_sensor_map(spark, folder))
+
+
+def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.coerce_types(read_landed(spark, folder), read_sensor_map(spark, folder)).select(
+        "file_name", "line_no", "unit", "sensor", "ts", "value", "violation"
+    )
+
+
+def normalize_missing(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.normalize_missing(read_batches(spark, folder), read_landed(spark, folder))
+
+
+def check_cross_load_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.check_cross_load_duplicates(
+        read_landed(spark, folder), read_readings(spark, folder), read_sensor_map(spark, folder)
+    )
+
+
+def check_column_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.check_column_constraints(
+        read_batches(spark, folder), read_phases(spark, folder), read_readings(spark, folder)
+    )
+
+
+def assign_interval_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.assign_interval_ids(read_landed(spark, folder), read_batches(spark, folder), read_phases(spark, folder))
+
+
+def ingest_landed_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _store(spark, folder, store_root, "ingest")
+    return _ingest.ingest_landed_files(spark, read_landed(spark, folder), read_sensor_map(spark, folder), store)
+
+
+def load_interval_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _store(spark, folder, store_root, "intervals")
+    return _ingest.load_interval_files(spark, read_landed(spark, folder), store)
+
+
+def quarantine_ingest(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _store(spark, folder, store_root, "quarantine")
+    return _ingest.quarantine_ingest(spark, read_landed(spark, folder), read_sensor_map(spark, folder), store)
+
+
+def incremental_ingest_restart(
+    spark: SparkSession, folder: str, store_root: str | None = None, files_per_group: int = 25
+) -> DataFrame:
+    store = _store(spark, folder, store_root, "incremental")
+    return _ingest.incremental_ingest(
+        spark, read_landed(spark, folder), read_sensor_map(spark, folder), store, files_per_group=files_per_group
+    )
+
+
+def merge_reading_corrections(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or scratch_path(spark, "current-readings")
+    return _merge.merge_into_current(spark, read_readings(spark, folder), target)

@@ -42,3 +42,29 @@ dpairs AS (
    AND date_trunc('minute', t1.ts + INTERVAL 30 SECOND) = date_trunc('minute', r.ts + INTERVAL 30 SECOND)
   WHERE r.sensor IN ('temp2', 'ph2')
 ),
+lines AS (
+  SELECT file_name, line_no, received_at, line, regexp_replace(line, '\r$', '') AS clean,
+         split_part(file_name, '_', 1) AS unit,
+         regexp_extract(regexp_replace(file_name, '\.[^.]*$', ''), '^[^_]*_[^_]*_(.*)$', 1) AS kind
+  FROM landed_lines
+),
+hdr AS (SELECT file_name, unit, kind, string_split(clean, chr(9)) AS header FROM lines WHERE line_no = 1),
+body AS (SELECT file_name, line_no, received_at, line, string_split(clean, chr(9)) AS fields FROM lines WHERE line_no > 1 AND clean <> ''),
+sensor_lines AS (
+  SELECT b.file_name, h.unit, h.kind, b.line_no, b.received_at, b.line,
+         b.fields[list_position(h.header, 'timestamp')] AS "timestamp",
+         b.fields[list_position(h.header, 'value')] AS value
+  FROM body b JOIN hdr h USING (file_name)
+  WHERE h.kind IN (SELECT file_suffix FROM sensor_map)
+    AND list_contains(h.header, 'timestamp') AND list_contains(h.header, 'value')
+),
+coerced AS (
+  SELECT s.file_name, s.line_no, s.unit, m.sensor, s.received_at, s.line,
+         CASE WHEN regexp_matches("timestamp", '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+              THEN TRY_CAST("timestamp" AS TIMESTAMP) END AS ts,
+         CASE WHEN s.value IS NULL OR s.value IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL',
+                'null', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN 'NaN'::DOUBLE
+              WHEN regexp_matches(s.value, '^[+-]?(\d+(\.\d*)?|\.\d+)$') THEN TRY_CAST(s.value AS DOUBLE) END AS value
+  FROM sensor_lines s
+  JOIN sensor_map m ON m.file_suffix = regexp_extract(regexp_replace(s.file_name, '\.[^.]*$', ''), '[^_]*$', 0)
+),
