@@ -19,7 +19,9 @@ from cultiva.plans import summary as _summary
 from cultiva.plans import ingest as _ingest
 from cultiva.plans import merge as _merge
 from cultiva.session import scratch_path
+from cultiva.sources import database as _db
 from cultiva.sources import landed as _landed
+from cultiva.sources import reports as _reports
 from cultiva.sources.store import TableStore
 from cultiva.sources.tables import read_batches, read_landed, read_phases, read_readings, read_sensor_map
 
@@ -279,7 +281,8 @@ def assign_interval_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_landed_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     store = _store(spark, folder, store_root, "ingest")
-    return _ingest.ingest_landed_files(spark, read_landed(spark, folder), read_sensor_map(spark, folder), store)
+    violations, _ = _ingest.ingest_landed_files(spark, read_landed(spark, folder), read_sensor_map(spark, folder), store)
+    return violations
 
 
 def load_interval_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -304,3 +307,39 @@ def incremental_ingest_restart(
 def merge_reading_corrections(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     target = target or scratch_path(spark, "current-readings")
     return _merge.merge_into_current(spark, read_readings(spark, folder), target)
+
+
+def batch_stats_csv_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or f"{scratch_path(spark, 'report')}.csv"
+    return _reports.batch_stats_csv_report(spark, _summary.batch_stats(*_rbp(spark, folder)), path)
+
+
+def difference_series_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "difference-series")
+    merged = _diff.all_batch_differences(*_rbp(spark, folder))
+    _reports.write_difference_series(spark, _reports.difference_series(merged), path)
+    return _reports.read_difference_series(spark, path)
+
+
+def derby_url(spark: SparkSession) -> str:
+    """URL of a new embedded Apache Derby database under the checkpoint folder (single-process use)."""
+    path = scratch_path(spark, "derby")
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return f"jdbc:derby:{path};create=true"
+
+
+def database_export(
+    spark: SparkSession, folder: str, url: str | None = None, user: str | None = None, password: str | None = None
+) -> DataFrame:
+    r, b, p = _rbp(spark, folder)
+    return _db.database_export(
+        spark, {"readings": r, "batch_info": b, "batch_phase": p}, url or derby_url(spark), user=user, password=password
+    )
+
+
+def batch_stats_from_database(
+    spark: SparkSession, url: str, user: str | None = None, password: str | None = None
+) -> DataFrame:
+    t = _db.read_tables(spark, url, user=user, password=password)
+    return _summary.batch_stats(t["readings"], t["batch_info"], t["batch_phase"])

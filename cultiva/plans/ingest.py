@@ -246,23 +246,33 @@ def new_readings(landed: DataFrame, sensor_map: DataFrame) -> DataFrame:
     )
 
 
-def ingest_landed_files(spark: SparkSession, landed: DataFrame, sensor_map: DataFrame, store: TableStore) -> DataFrame:
+def ingest_landed_files(
+    spark: SparkSession,
+    landed: DataFrame,
+    sensor_map: DataFrame,
+    store: TableStore,
+    commit_id: str | None = None,
+) -> tuple[DataFrame, int]:
     """Validate the whole load; when it is clean commit readings, batch and phase rows at once.
 
     Returns the violations, materialised before any write so that reading
-    them later does not see the new rows.
+    them later does not see the new rows, and the number of rows written
+    (0 when the load was rejected).
     """
     violations = landed_violations(landed, store.read("readings"), sensor_map).checkpoint(eager=True)
-    if violations.isEmpty():
-        intervals = load_interval_rows(landed, store.read("batch_info"), store.read("batch_phase"))
-        batches = intervals.where(F.col("table_name") == "batch_info").select(
-            "id", "unit", "start_date", "end_date", F.col("label").alias("batch_id")
-        )
-        phases = intervals.where(F.col("table_name") == "batch_phase").select(
-            "id", "unit", "start_date", "end_date", F.col("label").alias("batch_phase")
-        )
-        store.commit({"readings": new_readings(landed, sensor_map), "batch_info": batches, "batch_phase": phases})
-    return violations
+    if not violations.isEmpty():
+        return violations, 0
+    readings = new_readings(landed, sensor_map).checkpoint(eager=True)
+    intervals = load_interval_rows(landed, store.read("batch_info"), store.read("batch_phase")).checkpoint(eager=True)
+    batches = intervals.where(F.col("table_name") == "batch_info").select(
+        "id", "unit", "start_date", "end_date", F.col("label").alias("batch_id")
+    )
+    phases = intervals.where(F.col("table_name") == "batch_phase").select(
+        "id", "unit", "start_date", "end_date", F.col("label").alias("batch_phase")
+    )
+    n = readings.count() + intervals.count()
+    store.commit({"readings": readings, "batch_info": batches, "batch_phase": phases}, commit_id=commit_id)
+    return violations, n
 
 
 def load_interval_files(spark: SparkSession, landed: DataFrame, store: TableStore) -> DataFrame:

@@ -42,6 +42,14 @@ class TableStore:
             if fs.exists(self.spark, f"{self.commits_path}/{c}/{name}")
         ]
 
+    def read_commit(self, commit_id: str, name: str, schema: str | None = None) -> DataFrame:
+        """Rows of ``name`` in one commit (empty when the commit lacks the table)."""
+        schema = schema or SCHEMAS[name]
+        path = f"{self.commits_path}/{commit_id}/{name}"
+        if not fs.exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def read_committed(self, name: str, schema: str | None = None) -> DataFrame:
         """Rows of ``name`` added by commits only."""
         schema = schema or SCHEMAS[name]
