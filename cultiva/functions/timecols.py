@@ -78,3 +78,14 @@ def format_duration(seconds: str | Column) -> Column:
         F.floor(F.pmod(s, F.lit(3600)) / 60),
         F.pmod(s, F.lit(60)),
     )
+
+
+def as_instant(ts: str | Column) -> Column:
+    """The ``TIMESTAMP`` instant whose UTC wall clock equals the zone-free ``ts`` (no session zone involved)."""
+    return F.timestamp_micros((epoch_seconds(ts) * F.lit(1_000_000)).cast("long"))
+
+
+def from_instant(ts: str | Column) -> Column:
+    """Inverse of ``as_instant``: the zone-free wall clock of an instant in UTC."""
+    secs = (F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(secs=secs)
