@@ -18,6 +18,7 @@ from cultiva.plans import readings_reports as _rr
 from cultiva.plans import summary as _summary
 from cultiva.plans import ingest as _ingest
 from cultiva.plans import merge as _merge
+from cultiva.plans import models as _models
 from cultiva.session import scratch_path
 from cultiva.sources import database as _db
 from cultiva.sources import landed as _landed
@@ -343,3 +344,19 @@ def batch_stats_from_database(
 ) -> DataFrame:
     t = _db.read_tables(spark, url, user=user, password=password)
     return _summary.batch_stats(t["readings"], t["batch_info"], t["batch_phase"])
+
+
+def batch_profile_clustering(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return _models.batch_profile_clustering(*_rbp(spark, folder), k=k)
+
+
+def difference_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _models.difference_anomaly_model(*_rbp(spark, folder))
+
+
+def changepoint_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return _models.changepoint_detection(*_rbp(spark, folder))
+
+
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _models.temperature_forecast(*_rbp(spark, folder))
