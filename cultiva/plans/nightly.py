@@ -15,7 +15,12 @@ from cultiva.plans.differences import all_batch_differences
 from cultiva.plans.ingest import ingest_landed_files
 from cultiva.plans.summary import batch_stats
 from cultiva.sources import fs
-from cultiva.sources.reports import batch_stats_csv_report, difference_series, write_difference_series
+from cultiva.sources.reports import (
+    batch_stats_csv_report,
+    difference_series,
+    read_difference_series,
+    write_difference_series,
+)
 from cultiva.sources.store import TableStore
 
 STAGE_SCHEMA = "stage string, rows_written bigint"
@@ -66,5 +71,5 @@ def nightly_run(
     if not _done(store, "differences"):
         if not fs.exists(spark, series_path):
             write_difference_series(spark, difference_series(all_batch_differences(readings, batches, phases)), series_path)
-        _record(spark, store, "differences", spark.read.parquet(series_path).count())
+        _record(spark, store, "differences", read_difference_series(spark, series_path).count())
     return store.read_committed("stage", STAGE_SCHEMA)
