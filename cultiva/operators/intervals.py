@@ -47,6 +47,32 @@ def valid_interval(start: str | Column, end: str | Column) -> Column:
     return s.isNotNull() & e.isNotNull() & (s <= e)
 
 
+def _expand_ready(intervals: DataFrame, start: str, end: str, w: int) -> DataFrame:
+    return (
+        intervals.where(valid_interval(start, end))
+        .withColumn("_lo", time_bin(start, w))
+        .withColumn("_hi", time_bin(end, w))
+        .withColumn("_nb", F.col("_hi") - F.col("_lo") + 1)
+    )
+
+
+def interval_bin_counts(
+    intervals: DataFrame,
+    *,
+    start: str,
+    end: str,
+    bin_seconds: int = DEFAULT_BIN_SECONDS,
+    max_bins: int = DEFAULT_MAX_BINS,
+) -> tuple[int, int]:
+    """(rows after expanding short intervals into bins, number of long intervals), from one small job."""
+    iv = _expand_ready(intervals, start, end, int(bin_seconds))
+    stats = iv.agg(
+        F.coalesce(F.sum(F.when(F.col("_nb") <= max_bins, F.col("_nb"))), F.lit(0)).alias("short_rows"),
+        F.count(F.when(F.col("_nb") > max_bins, 1)).alias("long_rows"),
+    ).first()
+    return int(stats["short_rows"]), int(stats["long_rows"])
+
+
 def range_join(
     points: DataFrame,
     intervals: DataFrame,
@@ -59,6 +85,7 @@ def range_join(
     max_bins: int = DEFAULT_MAX_BINS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     point_bin: str | None = None,
+    counts: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Inner join of points with every interval of equal ``by`` keys with start <= ts <= end.
 
@@ -66,21 +93,15 @@ def range_join(
     points already carry their bin (computed with ``time_bin(ts,
     bin_seconds)``) pass its name as ``point_bin``; the join then keys on it
     and keeps any partitioning on (by, bin) that the points have.
+    ``counts`` reuses a result of ``interval_bin_counts``.
     """
     by = list(by)
     w = int(bin_seconds)
     bin_col = point_bin or "_bin"
-    iv = (
-        intervals.where(valid_interval(start, end))
-        .withColumn("_lo", time_bin(start, w))
-        .withColumn("_hi", time_bin(end, w))
-        .withColumn("_nb", F.col("_hi") - F.col("_lo") + 1)
+    iv = _expand_ready(intervals, start, end, w)
+    short_rows, long_rows = counts or interval_bin_counts(
+        intervals, start=start, end=end, bin_seconds=w, max_bins=max_bins
     )
-    stats = iv.agg(
-        F.coalesce(F.sum(F.when(F.col("_nb") <= max_bins, F.col("_nb"))), F.lit(0)).alias("short_rows"),
-        F.count(F.when(F.col("_nb") > max_bins, 1)).alias("long_rows"),
-    ).first()
-    short_rows, long_rows = int(stats["short_rows"]), int(stats["long_rows"])
 
     pts = points if point_bin else points.withColumn(bin_col, time_bin(ts, w))
     inside = F.col(ts).between(F.col(start), F.col(end))
@@ -170,6 +191,7 @@ def readings_in_phases(
     bin_seconds: int = DEFAULT_BIN_SECONDS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     point_bin: str | None = None,
+    counts: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Each reading with every phase match of its unit that contains it (closed bounds)."""
     return range_join(
@@ -182,4 +204,35 @@ def readings_in_phases(
         bin_seconds=bin_seconds,
         broadcast_rows=broadcast_rows,
         point_bin=point_bin,
+        counts=counts,
+    )
+
+
+def current_in_phases(
+    readings: DataFrame,
+    phase_matches: DataFrame,
+    *,
+    bin_seconds: int = DEFAULT_BIN_SECONDS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Current readings (latest load per key) tagged with every phase match containing them.
+
+    When the expanded phases are small enough to broadcast, the readings are
+    deduplicated with a map-side combined aggregation and joined without a
+    further shuffle.  Otherwise the readings are hash-partitioned once on
+    (unit, time bin) and deduplicated inside that partitioning, which the
+    sort-merge join on (unit, bin) then reuses: one shuffle of the readings
+    in either case.
+    """
+    from cultiva.operators.current import current_readings
+
+    counts = interval_bin_counts(phase_matches, start="phase_start", end="phase_end", bin_seconds=bin_seconds)
+    if counts[0] <= broadcast_rows:
+        cur = current_readings(readings)
+        return readings_in_phases(cur, phase_matches, bin_seconds=bin_seconds, broadcast_rows=broadcast_rows, counts=counts)
+    binned = readings.withColumn("_pbin", time_bin("ts", bin_seconds))
+    cur = current_readings(binned, cluster_by=["unit", "_pbin"])
+    out = readings_in_phases(
+        cur, phase_matches, bin_seconds=bin_seconds, broadcast_rows=broadcast_rows, point_bin="_pbin", counts=counts
     )
+    return out.drop("_pbin")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cultiva.functions.labels import is_production
-from cultiva.operators.current import current_readings
 from cultiva.operators.intervals import (
     CULTIVATION,
     DEFAULT_BIN_SECONDS,
+    DEFAULT_BROADCAST_ROWS,
     batch_phase_matches,
-    readings_in_phases,
+    current_in_phases,
 )
 
 SENSORS = ("temp1", "temp2", "ph1", "ph2")
@@ -57,6 +57,7 @@ def phase_readings(
     sensors: Sequence[str] | None = SENSORS,
     phase: str = CULTIVATION,
     bin_seconds: int = DEFAULT_BIN_SECONDS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Current readings tagged with every production ``phase`` match that contains them.
 
@@ -67,11 +68,15 @@ def phase_readings(
     r = readings
     if sensors is not None:
         r = r.where(F.col("sensor").isin(*check_sensors(sensors)))
-    cur = current_readings(r)
     matches = production_cultivation(batches, phases, phase).select(
         "batch_row_id", "phase_row_id", "unit", "batch_id", "phase_start", "phase_end"
     )
-    j = readings_in_phases(cur, matches, bin_seconds=bin_seconds)
+    j = current_in_phases(
+        r.select("unit", "sensor", "ts", "value", "loaded_at"),
+        matches,
+        bin_seconds=bin_seconds,
+        broadcast_rows=broadcast_rows,
+    )
     return j.select(
         "batch_row_id", "phase_row_id", "unit", "batch_id", "phase_start", "phase_end", "sensor", "ts", "value"
     )
