@@ -133,6 +133,7 @@ def scan_batch_phase_files(landed: DataFrame) -> DataFrame:
 
 __all__ = [
     "bind_columns",
+    "read_landed_files",
     "file_stem",
     "headers",
     "route_files",
@@ -140,3 +141,30 @@ __all__ = [
     "scan_batch_phase_files",
     "scan_sensor_files",
 ]
+
+
+def read_landed_files(spark, path: str, path_glob: str | None = None, received_at=None) -> DataFrame:
+    """Landed text files on disk as landed-line rows: file_name, line_no, line, received_at.
+
+    ``path`` is a folder (or glob) of arriving files; ``path_glob`` narrows
+    the file names (for example ``'*.tsv'``).  Each file becomes its numbered
+    lines (1 is the header); ``received_at`` defaults to the file's
+    modification time, zone-free.  A file is read whole by one task, so
+    this suits the line-per-reading files of the process, not single
+    multi-gigabyte files.
+    """
+    from cultiva.functions.timecols import from_instant
+
+    reader = spark.read
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    raw = reader.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        "value",
+    )
+    lines = F.split(F.col("value"), "\n", -1)
+    body = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    out = raw.select("file_name", "_mtime", F.posexplode(body).alias("_i", "line"))
+    when = from_instant("_mtime") if received_at is None else F.lit(received_at).cast("timestamp_ntz")
+    return out.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line", when.alias("received_at"))
