@@ -61,22 +61,29 @@ def minute_pairs(
     """Pair channel-2 rows with channel-1 rows of equal unit, sensor_type and minute.
 
     ``channel2`` needs unit, sensor_type, ts, value (other columns are kept);
-    ``channel1`` needs unit, sensor_type, ts, value.  Output has ``date``
-    (the shared minute), ``ts_1``, ``ts_2``, ``value_1``, ``value_2`` and
+    ``channel1`` needs unit, sensor_type, ts, value.  Either may already
+    carry its minute label as ``date``.  Output has ``date`` (the shared
+    minute), ``ts_1``, ``ts_2``, ``value_1``, ``value_2`` and
     ``difference = value_2 - value_1``.
+
+    The join keys are (unit, date) with the type as a residual condition:
+    inputs hash-partitioned on (unit, date), as ``current_readings`` leaves
+    them when clustered that way, are joined without another shuffle, and a
+    minute holds only a few readings of each type.
     """
-    c2 = channel2.withColumnRenamed("ts", "ts_2").withColumnRenamed("value", "value_2").withColumn(
-        "date", minute_of("ts_2", mode)
-    )
-    c1 = channel1.select(
-        "unit",
-        "sensor_type",
-        F.col("ts").alias("ts_1"),
-        F.col("value").alias("value_1"),
-    ).withColumn("date", minute_of("ts_1", mode))
-    return c2.join(c1, ["unit", "sensor_type", "date"], "inner").withColumn(
-        "difference", F.col("value_2") - F.col("value_1")
-    )
+    c2 = channel2.withColumnRenamed("ts", "ts_2").withColumnRenamed("value", "value_2")
+    if "date" not in c2.columns:
+        c2 = c2.withColumn("date", minute_of("ts_2", mode))
+    c1 = channel1.withColumnRenamed("ts", "ts_1").withColumnRenamed("value", "value_1")
+    if "date" not in c1.columns:
+        c1 = c1.withColumn("date", minute_of("ts_1", mode))
+    c1 = c1.select("unit", "date", F.col("sensor_type").alias("_type_1"), "ts_1", "value_1")
+    # Equal types, written as a two-sided range so that Catalyst keeps it as a
+    # residual condition; as an equality it would join the keys and force a
+    # reshuffle on (type, unit, date).
+    same_type = (F.col("_type_1") <= F.col("sensor_type")) & (F.col("_type_1") >= F.col("sensor_type"))
+    j = c2.join(c1, ["unit", "date"], "inner").where(same_type).drop("_type_1")
+    return j.withColumn("difference", F.col("value_2") - F.col("value_1"))
 
 
 def asof_pairs(channel2: DataFrame, channel1: DataFrame, *, max_lag_seconds: int = 120) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cultiva.functions.timecols import seconds_between
+from cultiva.functions.timecols import minute_of, seconds_between
 from cultiva.operators.alignment import (
     DEFAULT_SENSOR_MAP,
     SENSOR_TYPES,
@@ -53,12 +53,24 @@ def channel_of(sensor: str | Column = "sensor") -> Column:
     return expr
 
 
-def _typed_current(readings: DataFrame, types: Sequence[str], sensor_map: DataFrame | None) -> DataFrame:
-    names = [n for _, n, t, _ in DEFAULT_SENSOR_MAP if t in types]
+def _typed_current(
+    readings: DataFrame, types: Sequence[str], sensor_map: DataFrame | None, mode: str = "nearest"
+) -> DataFrame:
+    """Current readings of the typed sensors with sensor_type, channel and minute label ``date``.
+
+    The dedup is clustered on (unit, date), a function of the reading key,
+    so the pairing and merging joins on (unit, date) that follow reuse this
+    one shuffle of the readings.
+    """
+    if sensor_map is None:
+        names = [n for _, n, t, _ in DEFAULT_SENSOR_MAP if t in types]
+        r = readings.where(F.col("sensor").isin(*names))
+    else:
+        r = readings
+    r = r.select("unit", "sensor", "ts", "value", "loaded_at").withColumn("date", minute_of("ts", mode))
+    cur = current_readings(r, cluster_by=["unit", "date"])
     if sensor_map is None:
-        cur = current_readings(readings.where(F.col("sensor").isin(*names)))
         return cur.withColumn("sensor_type", sensor_type_of()).withColumn("channel", channel_of())
-    cur = current_readings(readings)
     return with_channels(cur, sensor_map.where(F.col("sensor_type").isin(*types)))
 
 
@@ -79,14 +91,14 @@ def difference_rows(
     ts_1, ts_2, value_1, value_2, difference.
     """
     types = check_types(types)
-    typed = _typed_current(readings, types, sensor_map)
+    typed = _typed_current(readings, types, sensor_map, mode)
     matches = production_cultivation(batches, phases, batch_id=batch_id).select(
         "batch_row_id", "phase_row_id", "unit", "batch_id", "phase_start", "phase_end"
     )
     c2 = readings_in_phases(
-        typed.where(F.col("channel") == 2).select("unit", "sensor_type", "ts", "value"), matches
-    ).select("batch_row_id", "phase_row_id", "unit", "batch_id", "sensor_type", "ts", "value")
-    c1 = typed.where(F.col("channel") == 1).select("unit", "sensor_type", "ts", "value")
+        typed.where(F.col("channel") == 2).select("unit", "date", "sensor_type", "ts", "value"), matches
+    ).select("batch_row_id", "phase_row_id", "unit", "batch_id", "sensor_type", "date", "ts", "value")
+    c1 = typed.where(F.col("channel") == 1).select("unit", "date", "sensor_type", "ts", "value")
     pairs = minute_pairs(c2, c1, mode=mode)
     return pairs.select(
         "batch_row_id",
@@ -119,9 +131,40 @@ def sensor_difference(
 
 
 def _merge_types(d: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every temperature row next to every pH row with equal ``keys``."""
+    keys = list(keys)
     t = d.where(F.col("sensor_type") == "temp").select(*keys, F.col("difference").alias("temp_difference"))
     p = d.where(F.col("sensor_type") == "ph").select(*keys, F.col("difference").alias("ph_difference"))
-    return t.join(p, list(keys), "inner")
+    return t.join(p, keys, "inner")
+
+
+def _merge_per_minute(d: DataFrame) -> DataFrame:
+    """Every temperature pair next to every pH pair of the same unit, batch id and minute.
+
+    The pairs arrive hash-partitioned on (unit, date), so grouping on those
+    keys needs no shuffle; inside a minute the temperature and pH rows of
+    equal batch id are crossed with higher-order functions.  A minute holds
+    a handful of rows, and the crossing is the result itself.
+    """
+    entry = F.struct("batch_id", "difference")
+    g = d.groupBy("unit", "date").agg(
+        F.collect_list(F.when(F.col("sensor_type") == "temp", entry)).alias("_t"),
+        F.collect_list(F.when(F.col("sensor_type") == "ph", entry)).alias("_p"),
+    )
+    crossed = F.flatten(
+        F.transform(
+            "_t",
+            lambda a: F.transform(
+                F.filter("_p", lambda b: b["batch_id"] == a["batch_id"]),
+                lambda b: F.struct(
+                    a["batch_id"].alias("batch_id"),
+                    a["difference"].alias("temp_difference"),
+                    b["difference"].alias("ph_difference"),
+                ),
+            ),
+        )
+    )
+    return g.select("unit", "date", F.inline(crossed))
 
 
 def merged_sensor_difference(
@@ -137,9 +180,7 @@ def all_batch_differences(
 ) -> DataFrame:
     """Merged temperature and pH differences of every production batch, keyed by unit and batch id."""
     d = difference_rows(readings, batches, phases, mode=mode)
-    return _merge_types(d, ["unit", "batch_id", "date"]).select(
-        "unit", "batch_id", "date", "temp_difference", "ph_difference"
-    )
+    return _merge_per_minute(d).select("unit", "batch_id", "date", "temp_difference", "ph_difference")
 
 
 def truncated_minute_differences(readings: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
@@ -149,9 +190,9 @@ def truncated_minute_differences(readings: DataFrame, batches: DataFrame, phases
 
 def nearest_minute_pairs(readings: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Every channel-2 reading with every channel-1 reading of its unit and type in the same nearest minute."""
-    typed = with_channels(current_readings(readings), sensor_map)
-    c2 = typed.where(F.col("channel") == 2).select("unit", "sensor_type", "ts", "value")
-    c1 = typed.where(F.col("channel") == 1).select("unit", "sensor_type", "ts", "value")
+    typed = _typed_current(readings, SENSOR_TYPES, sensor_map)
+    c2 = typed.where(F.col("channel") == 2).select("unit", "date", "sensor_type", "ts", "value")
+    c1 = typed.where(F.col("channel") == 1).select("unit", "date", "sensor_type", "ts", "value")
     return minute_pairs(c2, c1).select("unit", "sensor_type", "date", "ts_1", "ts_2", "difference")
 
 

@@ -48,10 +48,6 @@ def coerce_types(landed: DataFrame, sensor_map: DataFrame) -> DataFrame:
     )
 
 
-def _coerced(landed: DataFrame, sensor_map: DataFrame) -> DataFrame:
-    return coerce_types(landed, sensor_map)
-
-
 def normalize_missing(batches: DataFrame, landed: DataFrame) -> DataFrame:
     """Batch ids of stored and landed batch rows with missing tokens mapped to NULL."""
     stored = batches.select(
@@ -86,7 +82,7 @@ def _stored_hits(readings: DataFrame, keys: DataFrame) -> DataFrame:
 
 def check_cross_load_duplicates(landed: DataFrame, readings: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Valid landed sensor lines whose key is already stored ('in_store') or repeats in the load ('in_load')."""
-    ok = _coerced(landed, sensor_map).where(F.col("violation").isNull())
+    ok = coerce_types(landed, sensor_map).where(F.col("violation").isNull())
     return _duplicate_lines(ok, readings)
 
 
@@ -193,7 +189,7 @@ def landed_violations(landed: DataFrame, readings: DataFrame, sensor_map: DataFr
     rule = F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_kind")).when(~complete, F.lit("missing_column"))
     file_rules = h.select("file_name", F.lit(1).alias("line_no"), rule.alias("rule")).where(F.col("rule").isNotNull())
 
-    c = _coerced(landed, sensor_map)
+    c = coerce_types(landed, sensor_map)
     line_rules = c.select(
         "file_name",
         "line_no",
@@ -236,7 +232,7 @@ def landed_violations(landed: DataFrame, readings: DataFrame, sensor_map: DataFr
 
 def new_readings(landed: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Valid landed sensor lines as readings rows, stamped with their file and arrival time."""
-    return _coerced(landed, sensor_map).where(F.col("violation").isNull()).select(
+    return coerce_types(landed, sensor_map).where(F.col("violation").isNull()).select(
         "unit",
         "sensor",
         "ts",
@@ -296,7 +292,7 @@ def quarantine_split(landed: DataFrame, readings: DataFrame, sensor_map: DataFra
     others are 'in_load'.  Header lines of files rejected whole are
     quarantined as unknown_kind or missing_column.
     """
-    c = _coerced(landed, sensor_map)
+    c = coerce_types(landed, sensor_map).checkpoint(eager=True)
     ok = c.where(F.col("violation").isNull())
     hits = _stored_hits(readings, ok).withColumn("_stored", F.lit(True))
     first = F.row_number().over(Window.partitionBy(*KEY).orderBy("received_at", "file_name", "line_no"))

@@ -45,3 +45,19 @@ def test_unbroadcast_phase_join_shuffles_readings_once(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_differences_shuffle_readings_once(spark, data_root):
+    r, b, p = _tables(spark, data_root)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = all_batch_differences(r, b, p)
+        exchanges = [ln.strip() for ln in _plan(df).splitlines() if "Exchange hashpartitioning" in ln]
+        assert len(exchanges) == 2
+        assert all("REPARTITION_BY_COL" in e and "date" in e for e in exchanges)
+        want = sorted(rows_of_spark(df))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert want == sorted(rows_of_spark(all_batch_differences(r, b, p)))
