@@ -1,4 +1,4 @@
-"""SQL statements that state what some queries return, for checking them in tests.
+"""SQL statements of what some queries return, used to check them in tests.
 
 Each statement sits in a ``.sql`` file beside the plan modules and is named
 for what it computes.  It runs in DuckDB over views named after the stored

@@ -1,9 +1,9 @@
-"""Every query with a reference SQL statement, compared with DuckDB over the same tables."""
+"""Every query that has a SQL statement of its result, compared with DuckDB over the same tables."""
 
 import pytest
 
 from cultiva import jobs
-from cultiva.plans.reference_sql import sql_names, sql_text
+from cultiva.plans.statements import sql_names, sql_text
 from tests.compare import assert_same, duck
 
 NAMES = [n for n in sql_names() if hasattr(jobs, n)]
