@@ -72,11 +72,15 @@ def normalize_missing(batches: DataFrame, landed: DataFrame) -> DataFrame:
 def _stored_hits(readings: DataFrame, keys: DataFrame) -> DataFrame:
     """Distinct landed keys that already occur in stored readings.
 
-    The landed keys are broadcast (after a size check) and the stored
-    readings are only filtered against them, never shuffled whole.
+    The stored readings are first narrowed to the (unit, day) pairs the load
+    touches (a small broadcast set, which also prunes a store partitioned by
+    day), then semi-joined with the landed keys, broadcast when a count shows
+    they are small.  The store is never shuffled whole.
     """
     k = keys.select(*KEY).distinct()
-    hits = readings.select(*KEY).join(broadcast_if_small(k, LANDED_KEY_BROADCAST_ROWS), KEY, "left_semi")
+    days = broadcast_if_small(k.select("unit", F.to_date("ts").alias("_day")).distinct(), LANDED_KEY_BROADCAST_ROWS)
+    near = readings.select(*KEY).withColumn("_day", F.to_date("ts")).join(days, ["unit", "_day"], "left_semi").drop("_day")
+    hits = near.join(broadcast_if_small(k, LANDED_KEY_BROADCAST_ROWS), KEY, "left_semi")
     return hits.distinct()
 
 
