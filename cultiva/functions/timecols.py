@@ -23,8 +23,13 @@ def _epoch() -> Column:
 
 
 def interval_seconds(iv: str | Column) -> Column:
-    """A day-time interval as exact seconds, a ``decimal(20,6)``."""
-    return _col(iv).cast("decimal(20,6)")
+    """A day-time interval as exact seconds, a ``decimal(18,6)``.
+
+    Eighteen digits cover about 31,000 years either way at microsecond
+    precision while keeping Spark's compact (long-backed) decimal, which is
+    much faster than the wide form.
+    """
+    return _col(iv).cast("decimal(18,6)")
 
 
 def epoch_seconds(ts: str | Column) -> Column:
@@ -37,9 +42,20 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     return interval_seconds(_col(end) - _col(start)).cast("double")
 
 
+def whole_seconds(ts: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 of a zone-free timestamp (fraction dropped toward zero), a ``bigint``."""
+    return (_col(ts) - _epoch()).cast("long")
+
+
 def time_bin(ts: str | Column, width_seconds: int) -> Column:
-    """Index of the fixed-width time bin holding ``ts``: floor(seconds / width)."""
-    return F.floor(epoch_seconds(ts) / F.lit(width_seconds)).cast("long")
+    """Index of the fixed-width time bin holding ``ts``: floor(whole seconds / width).
+
+    Computed on whole seconds as ``bigint``, which keeps the hot path of the
+    range joins free of decimal arithmetic.  The bin is monotone in ``ts``,
+    which is all the binned joins need: a point between two bounds always
+    has a bin between theirs.
+    """
+    return F.floor(whole_seconds(ts) / F.lit(float(width_seconds))).cast("long")
 
 
 def truncate_minute(ts: str | Column) -> Column:
