@@ -360,3 +360,7 @@ def changepoint_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _models.temperature_forecast(*_rbp(spark, folder))
+
+
+def unit_state_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return _ir.unit_state_timeline(read_batches(spark, folder), read_phases(spark, folder))

@@ -124,3 +124,40 @@ def batch_kind_counts(batches: DataFrame) -> DataFrame:
         F.count(F.when(k == "idle", 1)).alias("n_idle"),
         F.count_distinct(F.when(k == "production", F.col("batch_id"))).alias("n_production_ids"),
     )
+
+
+def unit_state_timeline(batches: DataFrame, phases: DataFrame) -> DataFrame:
+    """What every unit was doing over time: idle rows, and the phases of test and production batches.
+
+    One row per valid idle batch row (state 'idle'), and one per phase
+    matched to a valid test or production batch row, clipped to that batch
+    (state is the phase label; kind tells test from production).  Phases
+    with a missing or reversed bound, or clipped to nothing, are left out.
+    ``seconds`` is the length of the row.  Ordered by unit and start, the
+    rows draw the unit's occupancy chart.
+    """
+    valid = batches.where(valid_interval("start_date", "end_date"))
+    kind = batch_kind("batch_id")
+    idle = valid.where(kind == "idle").select(
+        "unit",
+        F.col("start_date").alias("start"),
+        F.col("end_date").alias("end"),
+        F.lit("idle").alias("state"),
+        F.lit("idle").alias("kind"),
+        F.col("id").alias("batch_row_id"),
+        F.lit(None).cast("long").alias("phase_row_id"),
+        "batch_id",
+    )
+    m = batch_phase_matches(valid.where(kind != "idle"), phases).where(valid_interval("phase_start", "phase_end"))
+    clipped = m.select(
+        "unit",
+        F.greatest("phase_start", "batch_start").alias("start"),
+        F.least("phase_end", "batch_end").alias("end"),
+        F.col("batch_phase").alias("state"),
+        batch_kind("batch_id").alias("kind"),
+        "batch_row_id",
+        "phase_row_id",
+        "batch_id",
+    ).where(F.col("end") > F.col("start"))
+    out = idle.unionByName(clipped)
+    return out.withColumn("seconds", seconds_between("start", "end"))
