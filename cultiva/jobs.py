@@ -364,3 +364,7 @@ def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_state_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return _ir.unit_state_timeline(read_batches(spark, folder), read_phases(spark, folder))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return _summary.correction_impact(*_rbp(spark, folder))
