@@ -82,3 +82,20 @@ def test_unknown_sensor_or_type_raises(spark):
         summary.avg_per_batch(r, b, p, sensor="temp3")
     with pytest.raises(KeyError):
         differences.sensor_difference(r, b, p, sensor_type="pressure")
+
+
+def test_correction_impact_counts_and_shifts_means(spark):
+    from cultiva.sources.tables import READINGS_SCHEMA
+    from tests.edge_data import READINGS, UNIT
+
+    later = dt.datetime(2024, 3, 5)
+    fixed = READINGS + [(UNIT, "temp1", t("10:04:30"), 5.0, "U1_20240301_temp1.tsv", later)]
+    r = spark.createDataFrame(fixed, READINGS_SCHEMA)
+    _, b, p = frames(spark)
+    rows = {
+        (x["batch_id"], _secs(x["batch_duration"]), x["sensor"]): x
+        for x in summary.correction_impact(r, b, p).collect()
+    }
+    a = rows[("LOT_A", 480, "temp1")]
+    assert (a["n"], a["n_changed"], a["first_mean"], a["current_mean"], a["change"]) == (4, 1, 4.0, 4.5, 0.5)
+    assert rows[("LOT_A", 480, "temp2")]["n_changed"] == 0
