@@ -8,21 +8,26 @@ from cultiva.functions.labels import (
     normalize_missing,
 )
 from cultiva.functions.timecols import (
+    as_instant,
     epoch_seconds,
     format_duration,
+    from_instant,
     interval_seconds,
     minute_of,
     nearest_minute,
     seconds_between,
     time_bin,
     truncate_minute,
+    whole_seconds,
 )
 
 __all__ = [
     "MISSING_TOKENS",
+    "as_instant",
     "batch_kind",
     "epoch_seconds",
     "format_duration",
+    "from_instant",
     "interval_seconds",
     "is_missing",
     "is_production",
@@ -32,4 +37,5 @@ __all__ = [
     "seconds_between",
     "time_bin",
     "truncate_minute",
+    "whole_seconds",
 ]
