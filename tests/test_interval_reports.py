@@ -52,3 +52,15 @@ def test_runs_and_kinds(spark):
     assert runs == [("U", t(10), t(12), 3)]
     kinds = {r["unit"]: tuple(r)[1:] for r in ir.batch_kind_counts(b).collect()}
     assert kinds == {"U": (3, 1, 1, 2), "V": (1, 0, 0, 1)}
+
+
+def test_batch_phase_summary(spark):
+    b = spark.createDataFrame(BATCHES, BATCH_INFO_SCHEMA)
+    p = spark.createDataFrame(PHASES, BATCH_PHASE_SCHEMA)
+    got = sorted(tuple(r) for r in ir.batch_phase_summary(b, p).collect())
+    assert got == [
+        (1, "U", "KA00010001", "production", 3600, 0, 6300, 1),
+        (2, "U", "KA00010001", "production", 3600, 0, 6300, 1),
+        (3, "U", "TEST_9", "test", 5400, 0, 6300, 1),
+        (4, "U", None, "idle", 1800, 0, 0, 0),
+    ]
