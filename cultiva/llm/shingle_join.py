@@ -3,20 +3,21 @@
 Candidates come from PartEnum signatures (Arasu, Ganti and Kaushik, 2006).
 Two sets of similar size that reach the threshold differ in at most k
 shingles.  The domain of shingle hashes is partitioned into k // 2 + 1 or more
-regions, so some region holds at most one difference.  Each region has three
-parts; of the three ways to choose two parts, one is free of differences, and its content
+regions, so some region holds at most one difference.  Each region has two or three
+parts; of the ways to choose all parts but one, one is free of differences, and its content
 hash is a signature that both sets share.  Sets are compared inside
 size bands, so both use the same regions.
 
-Large sets need only their first regions: with ``REGIONS`` of them, a pair
-exactly at the threshold shares no signature with a chance below 1e-7, and a more
-similar pair with far less.  Small sets use all of them, and are partitioned again
-with other hashes while too many regions hold too little to tell texts apart.
+Large sets need only their first regions: with ``REGIONS`` of them in two parts each, a pair
+exactly at the threshold shares no signature with a chance of about 1e-8, and a more
+similar pair with far less.  Small sets use all regions, in three parts, and are partitioned again
+with other hashes while too many regions hold nothing.
 
 A group of sets with one signature is never expanded into pairs.  Each member is
 compared with the group's first member; what then still lies in different components is
 compared further, unless the triangle inequality of the Jaccard distance rules a link
-out.  The components are therefore those of all links.
+out.  Before that, sketches rule pairs out: of each set, whether the number of shingles in each of 1024 hash buckets is odd.  Two
+sketches differ in no more places than their sets.  The components are therefore those of all links.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cultiva.llm.components import components
@@ -34,7 +35,9 @@ from cultiva.llm.scratch import text_slices, written
 from cultiva.llm.words import mix, shingle_sets, text_block, word_hashes
 from cultiva.operators.joins import broadcast_if_small
 
-REGIONS = 32
+REGIONS = 20
+#: Bits of the sketch that rules out most chance candidates before texts are compared.
+SKETCH_BITS = 1024
 LEVELS = 12
 #: Up to so many row keys a filter on them is broadcast; beyond, it is a shuffled join.
 BROADCAST_ROWS = 1_000_000
@@ -48,27 +51,26 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     return np.array(ends, np.int64)
 
 
-def _level(values: np.ndarray, sizes: np.ndarray, tags: np.ndarray, regions: np.ndarray, least: np.ndarray):
+def _level(values: np.ndarray, sizes: np.ndarray, tags: np.ndarray, regions: np.ndarray, least: int, parts: int):
     """Signatures of sorted ``values`` of consecutive sets: (set index, signature, strong), and weak regions per set."""
     kept = np.minimum(regions, REGIONS)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    slot = ((values >> np.uint64(32)) * (3 * regions[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-    base = np.concatenate(([0], np.cumsum(3 * kept)))
-    inside = slot < 3 * kept[owner]
-    slot = (slot + base[owner])[inside]
-    counts = np.bincount(slot, minlength=base[-1])
+    slot = ((values >> np.uint64(32)) * (parts * regions[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    base = np.concatenate(([0], np.cumsum(parts * kept)))
+    inside = slot < parts * kept[owner]
+    counts = np.bincount((slot + base[owner])[inside], minlength=base[-1])
     ends = np.cumsum(counts)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values[inside]))))
-    content = sums[ends] - sums[ends - counts]
-    counts, content = counts.reshape(-1, 3), content.reshape(-1, 3)
+    counts, content = counts.reshape(-1, parts), (sums[ends] - sums[ends - counts]).reshape(-1, parts)
     of = np.repeat(np.arange(len(sizes)), kept)
-    number = np.arange(len(of)) - base[of] // 3
-    held = np.stack([counts[:, a] + counts[:, b] for a, b in ((0, 1), (1, 2), (0, 2))], 1)
-    seen = np.stack([mix(content[:, a]) + content[:, b] for a, b in ((0, 1), (1, 2), (0, 2))], 1)
-    place = mix(tags[of] * np.uint64(1 << 24) + number.astype(np.uint64))[:, None] + np.arange(3, dtype=np.uint64)
-    strong = held >= least[of][:, None]
+    number = np.arange(len(of)) - base[of] // parts
+    # Every choice of all parts but one.
+    held = counts.sum(1, keepdims=True) - counts
+    seen = content.sum(1, keepdims=True) - content
+    place = mix(tags[of] * np.uint64(1 << 24) + number.astype(np.uint64))[:, None] + np.arange(parts, dtype=np.uint64)
+    strong = held >= least
     weak = np.bincount(of, weights=~strong.all(1), minlength=len(sizes)).astype(np.int64)
-    return np.repeat(of, 3), mix(seen ^ mix(place)).ravel(), strong.ravel(), weak
+    return np.repeat(of, parts), mix(seen ^ mix(place)).ravel(), strong.ravel(), weak
 
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +94,28 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
                 if not len(which):
                     break
                 regions = differ // 2 + 1
-                slack = regions // 8
+                slack = np.where(regions > REGIONS, 0, regions // 8)
                 regions = regions + slack
-                pieces = [shingles[starts[i] : starts[i + 1]] for i in which.tolist()]
-                if level:
-                    pieces = [np.sort(mix(p + np.uint64(level * 0x9E3779B97F4A7C1))) for p in pieces]
-                least = np.where(sizes[which] >= 16, 2, 1)
-                tags = (lower[which] * LEVELS + level).astype(np.uint64)
-                of, value, strong, weak = _level(np.concatenate(pieces), sizes[which], tags, regions, least)
-                if level < LEVELS - 1:
-                    of, value = of[strong], value[strong]
-                found.append(which[of])
-                marks.append(value)
-                which = which[(weak > slack) & (regions <= REGIONS)]
+                again = []
+                for large in (False, True):
+                    chosen = (regions > REGIONS) == large
+                    one, number = which[chosen], regions[chosen]
+                    if not len(one):
+                        continue
+                    pieces = [shingles[starts[i] : starts[i + 1]] for i in one.tolist()]
+                    if level:
+                        pieces = [np.sort(mix(p + np.uint64(level * 0x9E3779B97F4A7C1))) for p in pieces]
+                    tags = (lower[one] * LEVELS + level).astype(np.uint64)
+                    of, value, strong, weak = _level(
+                        np.concatenate(pieces), sizes[one], tags, number, 2 if large else 1, 2 if large else 3
+                    )
+                    if large or level < LEVELS - 1:
+                        of, value = of[strong], value[strong]
+                    found.append(one[of])
+                    marks.append(value)
+                    if not large:
+                        again.append(one[weak > slack[chosen]])
+                which = np.concatenate(again) if again else which[:0]
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(found), np.concatenate(marks)
@@ -135,6 +146,11 @@ def _describe(width: int, percent: int):
             own = np.where(fresh, sizes, 0)
             of, marks = signatures(shingles[np.repeat(fresh, sizes)], own, percent)
             order = np.argsort(of, kind="stable")
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            bucket = owner * SKETCH_BITS + (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+            odd = np.bincount(bucket, minlength=len(sizes) * SKETCH_BITS).astype(np.uint8) & 1
+            longs = SKETCH_BITS // 64
+            sketch = pa.array(np.packbits(odd).view(np.int64))
             ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(sizes))))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -143,8 +159,9 @@ def _describe(width: int, percent: int):
                     pa.array(sizes),
                     pa.array(ids, mask=sizes == 0),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(marks[order].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(0, (len(sizes) + 1) * longs, longs, np.int32)), sketch),
                 ],
-                ["row", "doc_id", "n_shingles", "set_id", "marks"],
+                ["row", "doc_id", "n_shingles", "set_id", "marks", "sketch"],
             )
             row += len(sizes)
 
@@ -185,6 +202,16 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return written(rows.mapInArrow(_overlaps, "u long, v long, shared long, total long"), "overlaps")
 
 
+def _shingles(docs: DataFrame, known: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """Shingle sets of all sets in ``pairs``, hashed again from one text of each."""
+    nodes = pairs.select("u").union(pairs.select("v")).distinct().withColumnRenamed("u", "set_id")
+    key = F.coalesce("doc_id", F.lit(-1))
+    wanted = written(known.join(nodes, "set_id").groupBy("set_id").agg(F.min(key).alias("key")), "wanted-sets")
+    texts = docs.join(broadcast_if_small(wanted.select("key").distinct(), BROADCAST_ROWS), key == F.col("key"), "left_semi")
+    sets = texts.select("text").mapInArrow(_shingle_rows(width), "set_id long, shingles binary")
+    return written(sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Size of each document's shingle set and the component of near-duplicates it belongs to.
 
@@ -201,13 +228,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = written(
         docs.mapInArrow(
-            _describe(width, percent), "row long, doc_id long, n_shingles long, set_id long, marks array<long>"
+            _describe(width, percent), "row long, doc_id long, n_shingles long, set_id long, marks array<long>, sketch array<long>"
         ),
         "shingle-signatures",
     )
     known = rows.where("set_id is not null")
     marks = known.select("row", F.explode("marks").alias("mark"))
-    first = marks.groupBy("mark").agg(F.min("row").alias("lead"), F.max("row").alias("last")).where("lead < last")
+    first = marks.groupBy("mark").agg(F.min("row").alias("lead"), F.count("*").alias("n")).where("n > 1")
     groups = marks.join(first.select("mark", "lead"), "mark").where("row <> lead")
     # One row number per set: copies from different tasks are one node of the graph.
     name = known.select("row", "set_id")
@@ -220,20 +247,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("u", "v", "marks")
     )
     groups = written(groups, "signature-groups")
-    stars = groups.select("u", "v").distinct()
-    nodes = stars.select("u").union(stars.select("v")).distinct().withColumnRenamed("u", "set_id")
-    wanted = written(
-        known.join(nodes, "set_id").groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("key")), "wanted"
-    )
-    keys = broadcast_if_small(wanted.select("key").distinct(), BROADCAST_ROWS)
-    sets = (
-        docs.join(keys, F.coalesce("doc_id", F.lit(-1)) == F.col("key"), "left_semi")
-        .select("text")
-        .mapInArrow(_shingle_rows(width), "set_id long, shingles binary")
-        .join(wanted.select("set_id"), "set_id", "left_semi")
-        .dropDuplicates(["set_id"])
+    shapes = written(
+        known.join(groups.select("u").union(groups.select("v")).distinct().withColumnRenamed("u", "set_id"), "set_id")
+        .groupBy("set_id").agg(F.any_value("n_shingles").alias("size"), F.any_value("sketch").alias("sketch")),
+        "sketches",
     )
-    sets = written(sets, "shingle-sets")
+    stars = _possible(groups.select("u", "v").distinct(), shapes, percent)
+    sets = _shingles(docs, known, stars, width)
     linked = F.col("shared") * 100 >= F.col("total") * percent
 
     # First each set with one other, then what is still apart.
@@ -242,8 +262,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = _apart(stars, labels).join(tested, ["u", "v"], "left_anti")
     tested = written(tested.unionByName(_compare(apart.select("u", "v"), sets)), "tested")
     labels = components(tested.where(linked).select("u", "v"))
-    rest = _unsettled(groups, tested, labels, percent)
-    more = _compare(rest.join(tested, ["u", "v"], "left_anti"), sets)
+    rest = _unsettled(groups, tested, labels, shapes, percent)
+    rest = written(rest.join(tested, ["u", "v"], "left_anti"), "unsettled-pairs")
+    more = _compare(rest, _shingles(docs, known, rest, width))
     labels = components(tested.unionByName(more).where(linked).select("u", "v"))
 
     # Only sets that have a copy or a link can belong to another document's component.
@@ -269,7 +290,24 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(groups: DataFrame, tested: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _near(a: str, b: str, percent: int) -> Column:
+    """False if sizes and sketches of two sets show that they differ too much to link."""
+    differ = sum((F.bit_count(F.col(f"sketch_{a}")[i].bitwiseXOR(F.col(f"sketch_{b}")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    most = (F.col(f"size_{a}") + F.col(f"size_{b}")) * (100 - percent)
+    return (F.abs(F.col(f"size_{a}") - F.col(f"size_{b}")) * (100 + percent) <= most) & (differ * (100 + percent) <= most)
+
+
+def _shape(shapes: DataFrame, node: str) -> DataFrame:
+    return shapes.select(F.col("set_id").alias(node), F.col("size").alias(f"size_{node}"), F.col("sketch").alias(f"sketch_{node}"))
+
+
+def _possible(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(u, v)`` that sketches don't rule out."""
+    rows = pairs.join(_shape(shapes, "u"), "u").join(_shape(shapes, "v"), "v")
+    return written(rows.where(_near("u", "v", percent)).select("u", "v"), "star-pairs")
+
+
+def _unsettled(groups: DataFrame, tested: DataFrame, labels: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a signature and may still join two components.
 
     Each has a member that lies apart from the first of its group.  A pair is ruled out when the
@@ -277,18 +315,25 @@ def _unsettled(groups: DataFrame, tested: DataFrame, labels: DataFrame, percent:
     """
     label = labels.select(F.col("node").alias("u"), F.col("component").alias("cu"))
     distance = tested.select("u", "v", (1 - F.col("shared") / F.col("total")).alias("far"))
-    loose = _apart(groups, labels).join(distance, ["u", "v"]).select(
-        F.explode("marks").alias("mark"), F.col("v").alias("lead"), F.col("u").alias("x"), F.col("cu").alias("cx"), F.col("far").alias("fx")
+    loose = (
+        _apart(groups, labels)
+        .join(distance, ["u", "v"], "left")
+        .withColumnsRenamed({"u": "x", "v": "lead", "cu": "cx", "far": "fx"})
+        .join(_shape(shapes, "x"), "x")
+        .select(F.explode("marks").alias("mark"), "lead", "x", "cx", "fx", "size_x", "sketch_x")
     )
     members = (
         groups.join(label, "u", "left")
         .join(distance, ["u", "v"], "left")
-        .select(F.explode("marks").alias("mark"), F.col("v").alias("lead"), F.col("u").alias("y"), F.coalesce("cu", "u").alias("cy"), F.col("far").alias("fy"))
+        .select(F.col("u").alias("y"), F.col("v").alias("lead"), F.coalesce("cu", "u").alias("cy"), F.col("far").alias("fy"), "marks")
+        .join(_shape(shapes, "y"), "y")
+        .select(F.explode("marks").alias("mark"), "lead", "y", "cy", "fy", "size_y", "sketch_y")
     )
-    near = 1 - percent / 100 + 1e-9
+    most = 1 - percent / 100 + 1e-9
+    apart = F.coalesce(F.abs(F.col("fx") - F.col("fy")) > most, F.lit(False))
     return (
         loose.join(members, ["mark", "lead"])
-        .where((F.col("cx") != F.col("cy")) & (F.col("fy").isNull() | (F.abs(F.col("fx") - F.col("fy")) <= near)))
+        .where((F.col("cx") != F.col("cy")) & ~apart & _near("x", "y", percent))
         .select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v"))
         .distinct()
     )
