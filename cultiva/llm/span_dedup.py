@@ -2,7 +2,7 @@
 
 A sentence ends at a full stop, an exclamation or question mark or a line break.  It is also cut after words whose hash ends in three zero
 bits, so that a passage pasted into the middle of a sentence, or one without marks, still has whole
-sentences of its own.  From every sentence on, the run of sentences that first reaches ``MIN_WORDS`` words is a span.  Spans are
+sentences of its own.  From every sentence on, the run of sentences that first reaches ``MIN_WORDS`` words is a span, and every sentence ends a span too.  Spans are
 compared by hash across all documents; the document with the smallest doc_id keeps a repeated span, the others lose its sentences.
 """
 
@@ -53,7 +53,15 @@ class _Sentences:
         stop = np.maximum(stop, np.arange(len(stop)) + 2)  # at least two sentences
         whole = stop < len(self.starts)
         whole[whole] = self.text[stop[whole] - 1] == self.text[: len(stop)][whole]
-        self.first, self.stop = np.flatnonzero(whole), stop[whole]
+        first, stop = np.flatnonzero(whole), stop[whole]
+        # Sentences that end no span so far end one that starts as late as it can.
+        ends = np.setdiff1d(np.arange(1, len(self.starts)), stop)
+        begin = np.minimum(np.searchsorted(self.starts, self.starts[ends] - min_words, "right") - 1, ends - 2)
+        fits = begin >= 0
+        fits[fits] = self.text[begin[fits]] == self.text[ends[fits] - 1]
+        first, stop = np.concatenate((first, begin[fits])), np.concatenate((stop, ends[fits]))
+        order = np.argsort(first, kind="stable")
+        self.first, self.stop = first[order], stop[order]
         with np.errstate(over="ignore"):
             up = np.multiply.accumulate(np.append(np.uint64(1), np.full(n, _FACTOR, np.uint64)))
             down = np.multiply.accumulate(np.append(np.uint64(1), np.full(n, pow(_FACTOR, -1, 1 << 64), np.uint64)))
