@@ -54,7 +54,7 @@ def channel_of(sensor: str | Column = "sensor") -> Column:
 
 
 def _typed_current(
-    readings: DataFrame, types: Sequence[str], sensor_map: DataFrame | None, mode: str = "nearest"
+    readings: DataFrame, types: Sequence[str] | None, sensor_map: DataFrame | None, mode: str = "nearest"
 ) -> DataFrame:
     """Current readings of the typed sensors with sensor_type, channel and minute label ``date``.
 
@@ -71,7 +71,7 @@ def _typed_current(
     cur = current_readings(r, cluster_by=["unit", "date"])
     if sensor_map is None:
         return cur.withColumn("sensor_type", sensor_type_of()).withColumn("channel", channel_of())
-    return with_channels(cur, sensor_map.where(F.col("sensor_type").isin(*types)))
+    return with_channels(cur, sensor_map.where(F.col("sensor_type").isin(*types)) if types else sensor_map)
 
 
 def difference_rows(
@@ -190,7 +190,7 @@ def truncated_minute_differences(readings: DataFrame, batches: DataFrame, phases
 
 def nearest_minute_pairs(readings: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Every channel-2 reading with every channel-1 reading of its unit and type in the same nearest minute."""
-    typed = _typed_current(readings, SENSOR_TYPES, sensor_map)
+    typed = _typed_current(readings, None, sensor_map)
     c2 = typed.where(F.col("channel") == 2).select("unit", "date", "sensor_type", "ts", "value")
     c1 = typed.where(F.col("channel") == 1).select("unit", "date", "sensor_type", "ts", "value")
     return minute_pairs(c2, c1).select("unit", "sensor_type", "date", "ts_1", "ts_2", "difference")
@@ -301,11 +301,11 @@ def sensor_pair_correlation(readings: DataFrame, batches: DataFrame, phases: Dat
 
 
 def difference_drift_trend(readings: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
-    """Least-squares trend of the difference over time (units per hour) per batch and type."""
+    """Least-squares trend of the difference over time (units per hour) per batch and type; hours count from the batch's first pair."""
     d = difference_rows(readings, batches, phases).where(~F.isnan("difference"))
-    first = d.groupBy("unit", "batch_id", "sensor_type").agg(F.min("date").alias("_d0"))
+    first = d.groupBy("unit", "batch_id").agg(F.min("date").alias("_d0"))
     x = seconds_between(F.col("_d0"), F.col("date")) / 3600.0
-    pts = d.join(first, ["unit", "batch_id", "sensor_type"]).select(
+    pts = d.join(first, ["unit", "batch_id"]).select(
         "unit", "batch_id", "sensor_type", x.alias("x"), F.col("difference").alias("y")
     )
     g = pts.groupBy("unit", "batch_id", "sensor_type").agg(

@@ -148,7 +148,7 @@ def _max_id(df: DataFrame) -> int:
 def load_interval_rows(landed: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
     """New batch and phase rows from landed interval files with ids continuing the stored ones.
 
-    Ids follow parsed start, end and label (NULLs first), then file name and
+    Ids follow parsed start, end and the scanned label (NULLs first), then file name and
     line number, from max(stored id) + 1 within each table.
     """
     rows = _interval_rows(landed).select(
@@ -159,8 +159,9 @@ def load_interval_rows(landed: DataFrame, batches: DataFrame, phases: DataFrame)
         parse_timestamp("start_date").alias("start_date"),
         parse_timestamp("end_date").alias("end_date"),
         "label",
+        "raw_label",
     )
-    order = ["start_date", "end_date", "label", "file_name", "line_no"]
+    order = ["start_date", "end_date", "raw_label", "file_name", "line_no"]
     parts = []
     for name, stored in (("batch_info", batches), ("batch_phase", phases)):
         part = sequential_ids(rows.where(F.col("table_name") == name), order, _max_id(stored))
@@ -207,7 +208,7 @@ def landed_violations(landed: DataFrame, readings: DataFrame, sensor_map: DataFr
             )
         ).alias("rule"),
     )
-    dups = _duplicate_lines(c.where(F.col("violation").isNull()), readings).select(
+    dups = _duplicate_lines(c.where(F.col("ts").isNotNull()), readings).select(
         "file_name", "line_no", F.lit("duplicate_key").alias("rule")
     )
     iv = _interval_rows(landed)

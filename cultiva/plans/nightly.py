@@ -1,7 +1,7 @@
 """The nightly run: load landed files, write the summary report, write the difference series.
 
 Stages run in order and each records its completion in the table store
-(commit ``stage-<name>``), so a rerun after a stop skips finished stages and
+(commit ``night-<run id>-<stage>``), so a rerun after a stop skips finished stages and
 repeats only the rest.  The ingest stage commits its rows and its
 completion record together.  A load with violations writes nothing and
 stops the run with ``LoadRejected``.
@@ -36,13 +36,12 @@ class LoadRejected(RuntimeError):
         self.n = n
 
 
-def _done(store: TableStore, stage: str) -> bool:
-    return store.has_commit(f"stage-{stage}")
+def _commit(run_id: str, stage: str) -> str:
+    return f"night-{run_id}-{stage}"
 
 
-def _record(spark: SparkSession, store: TableStore, stage: str, n: int, extra: dict | None = None) -> None:
-    rec = spark.createDataFrame([(stage, int(n))], STAGE_SCHEMA)
-    store.commit({**(extra or {}), "stage": rec}, commit_id=f"stage-{stage}")
+def _record(spark: SparkSession, store: TableStore, run_id: str, stage: str, n: int) -> None:
+    store.commit({"stage": spark.createDataFrame([(stage, int(n))], STAGE_SCHEMA)}, commit_id=_commit(run_id, stage))
 
 
 def nightly_run(
@@ -52,10 +51,20 @@ def nightly_run(
     store: TableStore,
     report_path: str,
     series_path: str,
+    run_id: str,
 ) -> DataFrame:
-    """Run the remaining stages; returns (stage, rows_written) of every completed stage."""
-    if not _done(store, "ingest"):
-        rows_commit = "stage-ingest-rows"
+    """Run the remaining stages of the night ``run_id``; returns (stage, rows_written) of its completed stages.
+
+    Another night loads its own files under its own id.  The report is
+    replaced; the difference series go to ``<series_path>/<run_id>``.
+    """
+    series_path = f"{series_path}/{run_id}"
+
+    def done(stage: str) -> bool:
+        return store.has_commit(_commit(run_id, stage))
+
+    if not done("ingest"):
+        rows_commit = _commit(run_id, "rows")
         if store.has_commit(rows_commit):
             n = sum(store.read_commit(rows_commit, t).count() for t in ("readings", "batch_info", "batch_phase"))
         else:
@@ -63,13 +72,14 @@ def nightly_run(
             bad = violations.count()
             if bad:
                 raise LoadRejected(violations, bad)
-        _record(spark, store, "ingest", n)
+        _record(spark, store, run_id, "ingest", n)
     readings, batches, phases = store.read("readings"), store.read("batch_info"), store.read("batch_phase")
-    if not _done(store, "summary"):
+    if not done("summary"):
         report = batch_stats_csv_report(spark, batch_stats(readings, batches, phases), report_path)
-        _record(spark, store, "summary", report.count())
-    if not _done(store, "differences"):
+        _record(spark, store, run_id, "summary", report.count())
+    if not done("differences"):
         if not fs.exists(spark, series_path):
             write_difference_series(spark, difference_series(all_batch_differences(readings, batches, phases)), series_path)
-        _record(spark, store, "differences", read_difference_series(spark, series_path).count())
-    return store.read_committed("stage", STAGE_SCHEMA)
+        _record(spark, store, run_id, "differences", read_difference_series(spark, series_path).count())
+    stages = [store.read_commit(_commit(run_id, stage), "stage", STAGE_SCHEMA) for stage in STAGES]
+    return stages[0].unionAll(stages[1]).unionAll(stages[2])

@@ -21,5 +21,5 @@ SELECT table_name, file_name, line_no,
        CASE WHEN table_name = 'batch_info' THEN (SELECT coalesce(max(id), 0) FROM batch_info)
             ELSE (SELECT coalesce(max(id), 0) FROM batch_phase) END
        + row_number() OVER (PARTITION BY table_name ORDER BY start_date NULLS FIRST, end_date NULLS FIRST,
-                            label NULLS FIRST, file_name, line_no) AS id
+                            raw_label NULLS FIRST, file_name, line_no) AS id
 FROM p

@@ -14,7 +14,7 @@ file_rules AS (
 ),
 ts_rules AS (SELECT file_name, line_no, 'bad_timestamp' AS rule FROM coerced WHERE ts IS NULL),
 val_rules AS (SELECT file_name, line_no, 'bad_value' AS rule FROM coerced WHERE value IS NULL),
-ok AS (SELECT * FROM coerced WHERE ts IS NOT NULL AND value IS NOT NULL),
+ok AS (SELECT * FROM coerced WHERE ts IS NOT NULL),
 stored AS (SELECT DISTINCT unit, sensor, ts, true AS hit FROM readings),
 dup AS (
   SELECT file_name, line_no, 'duplicate_key' AS rule

@@ -67,13 +67,17 @@ def test_stratified_sample_size_and_reproducibility(spark, data_root):
 
     cur = full_current_readings(read_readings(spark, folder))
     n = dict(((r["unit"], r["sensor"]), r["count"]) for r in cur.groupBy("unit", "sensor").count().collect())
+    for seed in (42, 1):
+        kept = jobs.stratified_reading_sample(spark, folder, 0.01, seed).groupBy("unit", "sensor").count().collect()
+        kept = {(r["unit"], r["sensor"]): r["count"] for r in kept}
+        assert all(abs(kept.get(key, 0) - 0.01 * total) <= 1 for key, total in n.items())
     s1 = jobs.stratified_reading_sample(spark, folder, 0.01, 7)
     rows = s1.collect()
     k = defaultdict(int)
     for r in rows:
         k[(r["unit"], r["sensor"])] += 1
     for key, total in n.items():
-        assert abs(k[key] - 0.01 * total) <= 3 * math.sqrt(0.01 * total) + 1
+        assert abs(k[key] - 0.01 * total) <= 1
     again = jobs.stratified_reading_sample(spark, folder, 0.01, 7).repartition(3)
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again.collect()))
     assert s1.join(cur, ["unit", "sensor", "ts", "value", "source_file", "loaded_at"], "left_anti").count() == 0

@@ -9,7 +9,7 @@ from cultiva.plans.nightly import LoadRejected, nightly_run
 from cultiva.sources.store import TableStore
 from cultiva.sources.tables import LANDED_LINES_SCHEMA, READINGS_SCHEMA, SENSOR_MAP_SCHEMA
 from tests.compare import rows_of_spark
-from tests.landed_data import SENSOR_MAP, landed_rows, stored_readings
+from tests.landed_data import R1, SENSOR_MAP, landed_rows, stored_readings
 
 
 @pytest.fixture()
@@ -112,10 +112,25 @@ def test_nightly_run_stops_on_rejection_and_resumes(spark, inputs, scratch):
     landed, smap, readings = inputs
     store = TableStore(spark, f"{scratch}/store")
     with pytest.raises(LoadRejected):
-        nightly_run(spark, landed, smap, store, f"{scratch}/report.csv", f"{scratch}/series")
+        nightly_run(spark, landed, smap, store, f"{scratch}/report.csv", f"{scratch}/series", "one")
     assert store.commit_ids() == []
     clean = landed.where("file_name in ('U1_20240501_Temp2.tsv', 'U1_20240501_batch_info.csv')").where("line_no < 4")
-    out = {r["stage"]: r["rows_written"] for r in nightly_run(spark, clean, smap, store, f"{scratch}/report.csv", f"{scratch}/series").collect()}
+    out = {r["stage"]: r["rows_written"] for r in nightly_run(spark, clean, smap, store, f"{scratch}/report.csv", f"{scratch}/series", "one").collect()}
     assert out["ingest"] == 4 and set(out) == {"ingest", "summary", "differences"}
-    again = {r["stage"]: r["rows_written"] for r in nightly_run(spark, clean, smap, store, f"{scratch}/report.csv", f"{scratch}/series").collect()}
+    again = {r["stage"]: r["rows_written"] for r in nightly_run(spark, clean, smap, store, f"{scratch}/report.csv", f"{scratch}/series", "one").collect()}
     assert again == out
+    later = clean.where("file_name like '%Temp2.tsv'").selectExpr(
+        "replace(file_name, '20240501', '20240503') as file_name", "line_no", "replace(line, '2024-05-01', '2024-05-03') as line", "received_at"
+    )
+    second = {r["stage"]: r["rows_written"] for r in nightly_run(spark, later, smap, store, f"{scratch}/report.csv", f"{scratch}/series", "two").collect()}
+    assert second["ingest"] == 2
+    assert store.read_committed("readings").select("source_file").distinct().count() == 2
+
+
+def test_repeated_key_is_reported_for_a_broken_value(spark, inputs):
+    _, smap, readings = inputs
+    # Made-up lines: one key twice, once with an unreadable value.
+    lines = ["timestamp\tvalue", "2024-05-01 09:00:00\tERR", "2024-05-01 09:00:00\t7.1"]
+    landed = spark.createDataFrame([("U9_20240501_PH1.tsv", i + 1, x, R1) for i, x in enumerate(lines)], LANDED_LINES_SCHEMA)
+    found = {(r["line_no"], r["rule"]) for r in ingest.landed_violations(landed, readings, smap).collect()}
+    assert found == {(2, "bad_value"), (2, "duplicate_key"), (3, "duplicate_key")}
