@@ -15,7 +15,7 @@ WHITE = b" \t\n\x0b\x0c\r"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
-_PIECE = 1 << 22
+_PIECE = 1 << 20
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, inside: np.ndarray = _INSI
     """Hashes of all words (A-Z lower-cased) in order, and the number of words in each text.
 
     ``inside`` says for every byte value whether it belongs to a word.
-    Texts are taken in groups of a few megabytes, so memory stays flat.
+    Texts are taken in groups of about a megabyte, so memory stays flat.
     """
     global _UP, _DOWN
     n_texts = len(offsets) - 1
