@@ -130,7 +130,7 @@ def _pack(path: str, capacity: int, end_id: int, with_tokens: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = _Sequences(TaskContext.get().partitionId() << 36, capacity, with_tokens)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, keep_words=True):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded(texts, path), strict=True):
                 ids += end

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cultiva.llm import wordcache
 from cultiva.session import scratch_path
 
 BLOCK_BYTES = 4 << 20
@@ -23,8 +24,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about four megabytes of text (a longer text stays whole)."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", keep_words: bool = False) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about four megabytes of text (a longer text stays whole).
+
+    Unless ``keep_words``, the worker first forgets the words that tokenizing tasks left in it.
+    """
+    if not keep_words:
+        wordcache.forget()
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -67,7 +67,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
         frequent = table.value
         rare = shared_cache("counts", path, lambda: WordCache(path, len, int.__add__))
         special = special_strings(path)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, keep_words=True):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             units = [UNIT.findall(t) for t in texts]
             rare.learn(set().union(*units) - frequent.keys())

@@ -17,7 +17,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 #: Marks that may follow a word; none of them starts or ends a special token.
 MARKS = ".,!?;:$&%#*"
 #: A worker forgets its words when it holds so many.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 400_000
 
 _tokenizers: dict[str, object] = {}
 
@@ -99,6 +99,11 @@ class WordCache:
 _caches: dict[tuple, WordCache] = {}
 
 
+def forget() -> None:
+    """Free the words kept in this process."""
+    _caches.clear()
+
+
 def shared_cache(kind: str, path: str, make: Callable[[], WordCache]) -> WordCache:
     """One cache for each kind and tokenizer in a worker process, kept from task to task."""
     if (kind, path) not in _caches:
