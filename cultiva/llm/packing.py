@@ -43,7 +43,7 @@ def encoded(texts: list[str], path: str) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit numbers."""
     cache = shared_cache("ids", path, lambda: WordCache(path, _id_bytes, bytes.__add__, fold_case=True))
     special = [s for s in special_strings(path) if any(c.isspace() for c in s)]
-    words = [t.translate(_SPACES).split(" ") if t else [] for t in texts]
+    words = [_words(t) for t in texts]
     cache.learn(set().union(*words) if words else set())
     for text, parts in zip(texts, words, strict=True):
         if special and any(s in text for s in special):
@@ -52,7 +52,10 @@ def encoded(texts: list[str], path: str) -> Iterator[bytes]:
             yield b"".join(map(cache.known.__getitem__, parts))
 
 
-_SPACES = {ord(c): " " for c in "\t\n\x0b\x0c\r"}
+def _words(text: str) -> list[str]:
+    for c in "\t\n\x0b\x0c\r":
+        text = text.replace(c, " ")
+    return text.split(" ") if text else []
 
 
 def cut(length: int, capacity: int = CAPACITY, slack: float = SLACK) -> list[int]:

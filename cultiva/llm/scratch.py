@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from cultiva.llm import wordcache
 from cultiva.session import scratch_path
 
 BLOCK_BYTES = 4 << 20
+#: Tasks that cut texts into Python strings hold about ten bytes for each byte of text, so their blocks are smaller.
+WORD_BLOCK_BYTES = 1 << 20
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
@@ -24,21 +27,31 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _release_memory() -> None:
+    """Give memory that earlier tasks of this worker have freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", keep_words: bool = False) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about four megabytes of text (a longer text stays whole).
 
-    Unless ``keep_words``, the worker first forgets the words that tokenizing tasks left in it.
+    Tokenizing tasks ``keep_words`` from task to task and get one megabyte at a time; in other tasks the worker
+    first forgets the words that they left in it.
     """
     if not keep_words:
         wordcache.forget()
-    pa.default_memory_pool().release_unused()
+    _release_memory()
+    most = WORD_BLOCK_BYTES if keep_words else BLOCK_BYTES
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         first, held = 0, 0
         for i, size in enumerate(sizes.tolist()):
-            if held and held + size > BLOCK_BYTES:
+            if held and held + size > most:
                 yield batch.slice(first, i - first)
                 first, held = i, 0
             held += size

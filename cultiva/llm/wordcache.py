@@ -17,7 +17,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 #: Marks that may follow a word; none of them starts or ends a special token.
 MARKS = ".,!?;:$&%#*"
 #: A worker forgets its words when it holds so many.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 
 _tokenizers: dict[str, object] = {}
 
