@@ -8,14 +8,15 @@ readings in a minute give m x n pairs.  Nothing is averaged first; the
 fan-out is part of the result.
 
 ``asof_pairs`` pairs each channel-2 reading instead with the latest
-channel-1 reading at or before it, within a maximum lag.  Both are
-equi-joins: on the minute label, or on a time bin of width >= the lag with
-each channel-1 reading placed in the (at most two) bins it can serve.
+channel-1 reading at or before it, within a maximum lag.  The first is an
+equi-join on the minute label.  The second is a last-value window over time
+bins of width >= the lag, with each channel-1 reading placed in the (at most
+two) bins it can serve, so no reading meets every partner of its window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cultiva.functions.timecols import minute_of, time_bin
@@ -89,29 +90,33 @@ def minute_pairs(
 def asof_pairs(channel2: DataFrame, channel1: DataFrame, *, max_lag_seconds: int = 120) -> DataFrame:
     """Each channel-2 row with the latest channel-1 row at or before it, at most ``max_lag_seconds`` earlier.
 
-    ``channel2`` needs unit, sensor_type, ts, value and a set of key columns
-    that make its rows unique together with ts; all of its columns are
-    kept.  Rows without a channel-1 reading in the window are dropped.
+    ``channel2`` needs unit, sensor_type, ts and value; all of its columns
+    are kept, and so are repeated rows.  Rows without a channel-1 reading in
+    the window are dropped.
     """
     width = max(int(max_lag_seconds), 60)
     lag = F.make_dt_interval(secs=F.lit(int(max_lag_seconds)))
+    bins = F.array_distinct(F.array(time_bin("ts", width), time_bin(F.col("ts") + lag, width)))
     c1 = channel1.select(
-        "unit", "sensor_type", F.col("ts").alias("ts_1"), F.col("value").alias("value_1")
-    ).withColumn(
-        "_bin",
-        F.explode(F.array_distinct(F.array(time_bin("ts_1", width), time_bin(F.col("ts_1") + lag, width)))),
+        "unit",
+        "sensor_type",
+        F.col("ts").alias("_at"),
+        F.struct(F.col("ts").alias("ts_1"), F.col("value").alias("value_1")).alias("_earlier"),
+        F.lit(False).alias("_wanted"),
+        F.explode(bins).alias("_bin"),
     )
-    keys = [c for c in channel2.columns if c not in ("value",)]
-    c2 = channel2.withColumnRenamed("ts", "ts_2").withColumnRenamed("value", "value_2").withColumn(
-        "_bin", time_bin("ts_2", width)
+    c2 = channel2.withColumnsRenamed({"ts": "ts_2", "value": "value_2"}).withColumns(
+        {"_at": F.col("ts_2"), "_wanted": F.lit(True), "_bin": time_bin("ts_2", width)}
     )
-    keys = [("ts_2" if c == "ts" else c) for c in keys]
-    j = c2.join(c1, ["unit", "sensor_type", "_bin"], "inner").where(
-        (F.col("ts_1") <= F.col("ts_2")) & (F.col("ts_1") >= F.col("ts_2") - lag)
+    # At equal times channel 1 comes first, so that it serves channel 2.
+    w = (
+        Window.partitionBy("unit", "sensor_type", "_bin")
+        .orderBy("_at", "_wanted", "_earlier")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    best = j.groupBy("_bin", *keys).agg(
-        F.max_by(F.struct("ts_1", "value_1", "value_2"), "ts_1").alias("_m")
+    rows = c2.unionByName(c1, allowMissingColumns=True).withColumn("_last", F.last("_earlier", ignorenulls=True).over(w))
+    return (
+        rows.where(F.col("_wanted") & (F.col("_last.ts_1") >= F.col("ts_2") - lag))
+        .select(*[c for c in c2.columns if c not in ("_at", "_wanted", "_bin")], "_last.ts_1", "_last.value_1")
+        .withColumn("difference", F.col("value_2") - F.col("value_1"))
     )
-    return best.select(
-        *keys, F.col("_m.ts_1").alias("ts_1"), F.col("_m.value_1").alias("value_1"), F.col("_m.value_2").alias("value_2")
-    ).withColumn("difference", F.col("value_2") - F.col("value_1"))

@@ -15,8 +15,8 @@ intervals still work.  Join keys are (unit, bin), so a unit holding a large
 share of the rows is spread over many keys.
 
 Intervals spanning more than ``max_bins`` bins (a far-future end date, say)
-would explode into huge numbers of rows; they are joined separately on the
-grouping keys alone with the same residual condition, so results stay exact.
+would explode into huge numbers of rows; they are expanded into bins
+``max_bins`` times as wide and joined on those, in the same way.
 
 The expanded interval side is broadcast only when a count of its rows is at
 most ``broadcast_rows``; otherwise both sides are shuffled on (unit, bin).
@@ -25,12 +25,13 @@ most ``broadcast_rows``; otherwise both sides are shuffled on (unit, bin).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cultiva.functions.labels import is_production
-from cultiva.functions.timecols import time_bin
+from cultiva.functions.timecols import EPOCH, time_bin, whole_seconds
 
 DEFAULT_BIN_SECONDS = 3600
 DEFAULT_MAX_BINS = 24 * 366
@@ -56,21 +57,93 @@ def _expand_ready(intervals: DataFrame, start: str, end: str, w: int) -> DataFra
     )
 
 
-def interval_bin_counts(
+class Extent(NamedTuple):
+    """Size and reach of a set of intervals: rows once expanded into bins, outer bounds, smallest and largest unit."""
+
+    short_rows: int
+    long_rows: int
+    first_second: int | None
+    last_second: int | None
+    low_unit: str | None
+    high_unit: str | None
+
+
+def interval_extent(
     intervals: DataFrame,
     *,
     start: str,
     end: str,
+    by: str = "unit",
     bin_seconds: int = DEFAULT_BIN_SECONDS,
     max_bins: int = DEFAULT_MAX_BINS,
-) -> tuple[int, int]:
-    """(rows after expanding short intervals into bins, number of long intervals), from one small job."""
+) -> Extent:
+    """The extent of the valid intervals, from one small job; bounds are None when there are none."""
     iv = _expand_ready(intervals, start, end, int(bin_seconds))
-    stats = iv.agg(
-        F.coalesce(F.sum(F.when(F.col("_nb") <= max_bins, F.col("_nb"))), F.lit(0)).alias("short_rows"),
-        F.count(F.when(F.col("_nb") > max_bins, 1)).alias("long_rows"),
+    wide = int(bin_seconds) * max_bins
+    wide_bins = time_bin(end, wide) - time_bin(start, wide) + 1
+    row = iv.agg(
+        F.coalesce(F.sum(F.when(F.col("_nb") <= max_bins, F.col("_nb"))), F.lit(0)),
+        F.coalesce(F.sum(F.when(F.col("_nb") > max_bins, wide_bins)), F.lit(0)),
+        F.min(whole_seconds(start)),
+        F.max(whole_seconds(end)),
+        F.min(by),
+        F.max(by),
     ).first()
-    return int(stats["short_rows"]), int(stats["long_rows"])
+    return Extent(*row)
+
+
+def near_intervals(
+    points: DataFrame,
+    intervals: DataFrame,
+    extent: Extent,
+    *,
+    ts: str,
+    start: str,
+    end: str,
+    by: str = "unit",
+    pad_seconds: int = 0,
+    bin_seconds: int = DEFAULT_BIN_SECONDS,
+    max_bins: int = DEFAULT_MAX_BINS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Points of the time bins that the intervals touch, each widened by ``pad_seconds`` at both ends.
+
+    A filter to run before a shuffle: every point within the padding of an
+    interval stays, some of the others do too.  Whether a point stays depends
+    only on its unit and time, so all stored versions of a reading share one
+    fate.  The outer bounds are literals that reach the scan.  The bins are
+    broadcast when ``extent`` shows that they are few, and left out otherwise.
+    """
+    if extent.first_second is None:
+        return points.where(F.lit(False))
+    pad = int(pad_seconds) + 1
+
+    def instant(seconds: int) -> Column:
+        return F.expr(f"timestamp_ntz'{EPOCH}' + make_dt_interval(0, 0, 0, {seconds})")
+
+    out = points.where(
+        F.col(by).between(F.lit(extent.low_unit), F.lit(extent.high_unit))
+        & F.col(ts).between(instant(extent.first_second - pad), instant(extent.last_second + pad))
+    )
+    # Padding adds at most one bin at each end of an interval.
+    if 3 * (extent.short_rows + extent.long_rows) > broadcast_rows:
+        return out
+    iv = _expand_ready(intervals, start, end, int(bin_seconds))
+
+    def bins(rows: DataFrame, width: int, name: str) -> DataFrame:
+        low, high = (F.floor(s / F.lit(float(width))).cast("long") for s in (whole_seconds(start) - pad, whole_seconds(end) + pad))
+        return rows.select(by, F.explode(F.sequence(low, high)).alias(name))
+
+    narrow, wide = int(bin_seconds), int(bin_seconds) * max_bins
+    near = bins(iv.where(F.col("_nb") <= max_bins), narrow, "_near")
+    out = out.withColumn("_near", time_bin(ts, narrow))
+    if not extent.long_rows:
+        return out.join(F.broadcast(near), [by, "_near"], "left_semi").select(*points.columns)
+    far = bins(iv.where(F.col("_nb") > max_bins), wide, "_far")
+    out = out.withColumn("_far", time_bin(ts, wide))
+    out = out.join(F.broadcast(near.distinct().withColumn("_in_near", F.lit(True))), [by, "_near"], "left")
+    out = out.join(F.broadcast(far.distinct().withColumn("_in_far", F.lit(True))), [by, "_far"], "left")
+    return out.where(F.col("_in_near").isNotNull() | F.col("_in_far").isNotNull()).select(*points.columns)
 
 
 def range_join(
@@ -85,7 +158,7 @@ def range_join(
     max_bins: int = DEFAULT_MAX_BINS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     point_bin: str | None = None,
-    counts: tuple[int, int] | None = None,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Inner join of points with every interval of equal ``by`` keys with start <= ts <= end.
 
@@ -93,15 +166,13 @@ def range_join(
     points already carry their bin (computed with ``time_bin(ts,
     bin_seconds)``) pass its name as ``point_bin``; the join then keys on it
     and keeps any partitioning on (by, bin) that the points have.
-    ``counts`` reuses a result of ``interval_bin_counts``.
+    ``extent`` reuses a result of ``interval_extent``.
     """
     by = list(by)
     w = int(bin_seconds)
     bin_col = point_bin or "_bin"
     iv = _expand_ready(intervals, start, end, w)
-    short_rows, long_rows = counts or interval_bin_counts(
-        intervals, start=start, end=end, bin_seconds=w, max_bins=max_bins
-    )
+    extent = extent or interval_extent(intervals, start=start, end=end, by=by[0], bin_seconds=w, max_bins=max_bins)
 
     pts = points if point_bin else points.withColumn(bin_col, time_bin(ts, w))
     inside = F.col(ts).between(F.col(start), F.col(end))
@@ -111,20 +182,23 @@ def range_join(
         .withColumn(bin_col, F.explode(F.sequence("_lo", "_hi")))
         .drop("_lo", "_hi", "_nb")
     )
-    if short_rows <= broadcast_rows:
+    if extent.short_rows <= broadcast_rows:
         short = F.broadcast(short)
     out = pts.join(short, on=by + [bin_col], how="inner").where(inside)
     if not point_bin:
         out = out.drop(bin_col)
 
-    if long_rows:
-        long = iv.where(F.col("_nb") > max_bins).drop("_lo", "_hi", "_nb")
-        if long_rows <= broadcast_rows:
+    if extent.long_rows:
+        wide = w * max_bins
+        long = (
+            iv.where(F.col("_nb") > max_bins)
+            .withColumn("_wide", F.explode(F.sequence(time_bin(start, wide), time_bin(end, wide))))
+            .drop("_lo", "_hi", "_nb")
+        )
+        if extent.long_rows <= broadcast_rows:
             long = F.broadcast(long)
-        rest = pts.join(long, on=by, how="inner").where(inside)
-        if not point_bin:
-            rest = rest.drop(bin_col)
-        out = out.unionByName(rest)
+        rest = pts.withColumn("_wide", time_bin(ts, wide)).join(long, on=by + ["_wide"], how="inner").where(inside)
+        out = out.unionByName(rest.drop("_wide") if point_bin else rest.drop("_wide", bin_col))
     return out
 
 
@@ -191,7 +265,7 @@ def readings_in_phases(
     bin_seconds: int = DEFAULT_BIN_SECONDS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     point_bin: str | None = None,
-    counts: tuple[int, int] | None = None,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Each reading with every phase match of its unit that contains it (closed bounds)."""
     return range_join(
@@ -204,7 +278,7 @@ def readings_in_phases(
         bin_seconds=bin_seconds,
         broadcast_rows=broadcast_rows,
         point_bin=point_bin,
-        counts=counts,
+        extent=extent,
     )
 
 
@@ -217,6 +291,7 @@ def current_in_phases(
 ) -> DataFrame:
     """Current readings (latest load per key) tagged with every phase match containing them.
 
+    Readings far from every phase are dropped first (``near_intervals``).
     When the expanded phases are small enough to broadcast, the readings are
     deduplicated with a map-side combined aggregation and joined without a
     further shuffle.  Otherwise the readings are hash-partitioned once on
@@ -226,13 +301,17 @@ def current_in_phases(
     """
     from cultiva.operators.current import current_readings
 
-    counts = interval_bin_counts(phase_matches, start="phase_start", end="phase_end", bin_seconds=bin_seconds)
-    if counts[0] <= broadcast_rows:
+    extent = interval_extent(phase_matches, start="phase_start", end="phase_end", bin_seconds=bin_seconds)
+    readings = near_intervals(
+        readings, phase_matches, extent, ts="ts", start="phase_start", end="phase_end",
+        bin_seconds=bin_seconds, broadcast_rows=broadcast_rows,
+    )
+    if extent.short_rows <= broadcast_rows:
         cur = current_readings(readings)
-        return readings_in_phases(cur, phase_matches, bin_seconds=bin_seconds, broadcast_rows=broadcast_rows, counts=counts)
+        return readings_in_phases(cur, phase_matches, bin_seconds=bin_seconds, broadcast_rows=broadcast_rows, extent=extent)
     binned = readings.withColumn("_pbin", time_bin("ts", bin_seconds))
     cur = current_readings(binned, cluster_by=["unit", "_pbin"])
     out = readings_in_phases(
-        cur, phase_matches, bin_seconds=bin_seconds, broadcast_rows=broadcast_rows, point_bin="_pbin", counts=counts
+        cur, phase_matches, bin_seconds=bin_seconds, broadcast_rows=broadcast_rows, point_bin="_pbin", extent=extent
     )
     return out.drop("_pbin")

@@ -43,8 +43,8 @@ def overlapping_pairs(
 
     Both sides are expanded to their time bins and equi-joined on (key, bin);
     a pair is kept only in the bin holding the start of its overlap, so it
-    is produced exactly once.  Intervals longer than ``max_bins`` bins are
-    compared with every interval of their key instead of being expanded.
+    is produced exactly once.  Pairs with an interval longer than
+    ``max_bins`` bins are found in the same way, in bins that many times as wide.
     Output columns carry suffixes ``_a`` and ``_b``.
     """
     cols = [id_col, start, end, *payload]
@@ -53,26 +53,24 @@ def overlapping_pairs(
     short = iv.where(F.col("_hi") - F.col("_lo") < max_bins)
     long = iv.where(F.col("_hi") - F.col("_lo") >= max_bins)
 
-    def side(df, sfx):
-        return df.select(key, *[F.col(c).alias(f"{c}_{sfx}") for c in cols], F.col("_lo").alias(f"_lo_{sfx}"))
-
-    sa = side(short, "a").withColumn("_bin", F.explode(F.sequence(F.col("_lo_a"), time_bin(f"{end}_a", bin_seconds))))
-    sb = side(short, "b").withColumn("_bin", F.explode(F.sequence(F.col("_lo_b"), time_bin(f"{end}_b", bin_seconds))))
-    ov_start = F.greatest(F.col(f"{start}_a"), F.col(f"{start}_b"))
+    out_cols = [key, *[f"{c}_a" for c in cols], *[f"{c}_b" for c in cols]]
     cond = (
         (F.col(f"{id_col}_a") < F.col(f"{id_col}_b"))
         & (F.col(f"{start}_a") < F.col(f"{end}_b"))
         & (F.col(f"{start}_b") < F.col(f"{end}_a"))
     )
-    pairs = sa.join(sb, [key, "_bin"], "inner").where(cond & (time_bin(ov_start, bin_seconds) == F.col("_bin")))
-    out_cols = [key, *[f"{c}_a" for c in cols], *[f"{c}_b" for c in cols]]
-    result = pairs.select(*out_cols)
-    # Long intervals: compared with all intervals of the key, and short-short pairs above exclude them.
-    la, lb = side(long, "a"), side(long, "b")
-    all_a, all_b = side(iv, "a"), side(iv, "b")
-    extra = la.join(all_b, key).where(cond).unionByName(all_a.join(lb, key).where(cond))
-    extra = extra.select(*out_cols).dropDuplicates([f"{id_col}_a", f"{id_col}_b"])
-    return result.unionByName(extra)
+    overlap_start = F.greatest(F.col(f"{start}_a"), F.col(f"{start}_b"))
+
+    def side(df, sfx, width):
+        bins = F.explode(F.sequence(time_bin(start, width), time_bin(end, width))).alias("_bin")
+        return df.select(key, *[F.col(c).alias(f"{c}_{sfx}") for c in cols], bins)
+
+    def pairs(a, b, width):
+        j = side(a, "a", width).join(side(b, "b", width), [key, "_bin"], "inner")
+        return j.where(cond & (time_bin(overlap_start, width) == F.col("_bin"))).select(*out_cols)
+
+    wide = bin_seconds * max_bins
+    return pairs(short, short, bin_seconds).unionByName(pairs(long, iv, wide)).unionByName(pairs(short, long, wide))
 
 
 def _month_index(c: F.Column) -> F.Column:

@@ -7,9 +7,10 @@ channel-1 reading of the same unit and type with the same minute label
 must lie in the phase; its partner may be just outside.  Nothing is
 deduplicated, so the pair counts are part of the result.
 
-All reports here are single plans with the batch as a key column: the
-readings are deduplicated and tagged with phases once for every batch, and
-one shuffle on (unit, type, minute) pairs the channels.
+All reports here are single plans with the batch as a key column.  Readings
+far from every selected phase are dropped before anything is shuffled; the
+rest are deduplicated, tagged with phases and paired in one shuffle on
+(unit, minute).
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from cultiva.operators.alignment import (
     with_channels,
 )
 from cultiva.operators.current import current_readings
-from cultiva.operators.intervals import readings_in_phases
+from cultiva.operators.intervals import Extent, interval_extent, near_intervals, readings_in_phases
 from cultiva.plans.phases import production_cultivation
 
 FAULT_VALUE = -9999.0
@@ -74,33 +75,41 @@ def _typed_current(
     return with_channels(cur, sensor_map.where(F.col("sensor_type").isin(*types)) if types else sensor_map)
 
 
-def difference_rows(
-    readings: DataFrame,
-    batches: DataFrame,
-    phases: DataFrame,
-    *,
-    types: Sequence[str] = SENSOR_TYPES,
-    batch_id: str | None = None,
-    mode: str = "nearest",
-    sensor_map: DataFrame | None = None,
-) -> DataFrame:
-    """Channel-2 readings in cultivation phases paired with channel-1 readings by minute.
+def _near_phases(
+    readings: DataFrame, batches: DataFrame, phases: DataFrame, batch_id: str | None = None, pad_seconds: int = 60
+) -> tuple[DataFrame, DataFrame, Extent]:
+    """Readings near the selected cultivation phases, those phases and their extent.
 
-    Batch rows are the production rows, or those with exactly ``batch_id``.
-    Columns: batch_row_id, phase_row_id, unit, batch_id, sensor_type, date,
-    ts_1, ts_2, value_1, value_2, difference.
+    The padding keeps partners that lie just outside a phase.
     """
-    types = check_types(types)
-    typed = _typed_current(readings, types, sensor_map, mode)
     matches = production_cultivation(batches, phases, batch_id=batch_id).select(
         "batch_row_id", "phase_row_id", "unit", "batch_id", "phase_start", "phase_end"
     )
-    c2 = readings_in_phases(
-        typed.where(F.col("channel") == 2).select("unit", "date", "sensor_type", "ts", "value"), matches
-    ).select("batch_row_id", "phase_row_id", "unit", "batch_id", "sensor_type", "date", "ts", "value")
-    c1 = typed.where(F.col("channel") == 1).select("unit", "date", "sensor_type", "ts", "value")
-    pairs = minute_pairs(c2, c1, mode=mode)
-    return pairs.select(
+    bounds = {"start": "phase_start", "end": "phase_end"}
+    extent = interval_extent(matches, **bounds)
+    return near_intervals(readings, matches, extent, ts="ts", **bounds, pad_seconds=pad_seconds), matches, extent
+
+
+def _phase_pairs(
+    near: DataFrame,
+    matches: DataFrame,
+    extent: Extent,
+    types: Sequence[str],
+    mode: str = "nearest",
+    sensor_map: DataFrame | None = None,
+) -> DataFrame:
+    typed = _typed_current(near, types, sensor_map, mode)
+
+    def channel(number: int) -> DataFrame:
+        rows = typed.where(F.col("channel") == number)
+        if sensor_map is None:  # names reach the scan, channel numbers don't
+            rows = rows.where(F.col("sensor").isin([n for _, n, t, c in DEFAULT_SENSOR_MAP if t in types and c == number]))
+        return rows.select("unit", "date", "sensor_type", "ts", "value")
+
+    c2 = readings_in_phases(channel(2), matches, extent=extent).select(
+        "batch_row_id", "phase_row_id", "unit", "batch_id", "sensor_type", "date", "ts", "value"
+    )
+    return minute_pairs(c2, channel(1), mode=mode).select(
         "batch_row_id",
         "phase_row_id",
         "unit",
@@ -115,6 +124,26 @@ def difference_rows(
     )
 
 
+def difference_rows(
+    readings: DataFrame,
+    batches: DataFrame,
+    phases: DataFrame,
+    *,
+    types: Sequence[str] = SENSOR_TYPES,
+    batch_id: str | None = None,
+    mode: str = "nearest",
+    sensor_map: DataFrame | None = None,
+) -> DataFrame:
+    """Channel-2 readings in cultivation phases paired with channel-1 readings by minute.
+
+    Batch rows are the production rows, or those with exactly ``batch_id``.
+    Columns: batch_row_id, phase_row_id, unit, batch_id, sensor_type, date,
+    ts_1, ts_2, value_1, value_2, difference.
+    """
+    types = check_types(types)
+    return _phase_pairs(*_near_phases(readings, batches, phases, batch_id), types, mode, sensor_map)
+
+
 def sensor_difference(
     readings: DataFrame,
     batches: DataFrame,
@@ -130,57 +159,41 @@ def sensor_difference(
     ).orderBy("date")
 
 
-def _merge_types(d: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every temperature row next to every pH row with equal ``keys``."""
-    keys = list(keys)
-    t = d.where(F.col("sensor_type") == "temp").select(*keys, F.col("difference").alias("temp_difference"))
-    p = d.where(F.col("sensor_type") == "ph").select(*keys, F.col("difference").alias("ph_difference"))
-    return t.join(p, keys, "inner")
-
-
-def _merge_per_minute(d: DataFrame) -> DataFrame:
-    """Every temperature pair next to every pH pair of the same unit, batch id and minute.
-
-    The pairs arrive hash-partitioned on (unit, date), so grouping on those
-    keys needs no shuffle; inside a minute the temperature and pH rows of
-    equal batch id are crossed with higher-order functions.  A minute holds
-    a handful of rows, and the crossing is the result itself.
-    """
-    entry = F.struct("batch_id", "difference")
-    g = d.groupBy("unit", "date").agg(
-        F.collect_list(F.when(F.col("sensor_type") == "temp", entry)).alias("_t"),
-        F.collect_list(F.when(F.col("sensor_type") == "ph", entry)).alias("_p"),
+def _both_types(
+    readings: DataFrame, batches: DataFrame, phases: DataFrame, batch_id: str | None = None, mode: str = "nearest"
+) -> tuple[DataFrame, DataFrame]:
+    """Temperature differences, and pH differences with their keys renamed: unit_ph, batch_id_ph."""
+    chosen = _near_phases(readings, batches, phases, batch_id)
+    t = _phase_pairs(*chosen, ["temp"], mode).select(
+        "unit", "batch_id", "date", F.col("difference").alias("temp_difference")
     )
-    crossed = F.flatten(
-        F.transform(
-            "_t",
-            lambda a: F.transform(
-                F.filter("_p", lambda b: b["batch_id"] == a["batch_id"]),
-                lambda b: F.struct(
-                    a["batch_id"].alias("batch_id"),
-                    a["difference"].alias("temp_difference"),
-                    b["difference"].alias("ph_difference"),
-                ),
-            ),
-        )
+    p = _phase_pairs(*chosen, ["ph"], mode).select(
+        F.col("unit").alias("unit_ph"), F.col("batch_id").alias("batch_id_ph"), "date", F.col("difference").alias("ph_difference")
     )
-    return g.select("unit", "date", F.inline(crossed))
+    return t, p
 
 
 def merged_sensor_difference(
     readings: DataFrame, batches: DataFrame, phases: DataFrame, batch_id: str = "KAPL010000"
 ) -> DataFrame:
     """Temperature and pH differences of one batch id side by side on equal minutes."""
-    d = difference_rows(readings, batches, phases, batch_id=batch_id)
-    return _merge_types(d, ["batch_id", "date"]).select("batch_id", "date", "temp_difference", "ph_difference")
+    t, p = _both_types(readings, batches, phases, batch_id)
+    return t.join(p, "date", "inner").select("batch_id", "date", "temp_difference", "ph_difference")
 
 
 def all_batch_differences(
     readings: DataFrame, batches: DataFrame, phases: DataFrame, mode: str = "nearest"
 ) -> DataFrame:
-    """Merged temperature and pH differences of every production batch, keyed by unit and batch id."""
-    d = difference_rows(readings, batches, phases, mode=mode)
-    return _merge_per_minute(d).select("unit", "batch_id", "date", "temp_difference", "ph_difference")
+    """Merged temperature and pH differences of every production batch, keyed by unit and batch id.
+
+    The pairs arrive hash-partitioned on (unit, date), so the join on those
+    keys needs no shuffle.  Equal batch ids are a residual condition, written
+    as a two-sided range to keep them out of the join keys.
+    """
+    t, p = _both_types(readings, batches, phases, mode=mode)
+    same_batch = (F.col("batch_id_ph") <= F.col("batch_id")) & (F.col("batch_id_ph") >= F.col("batch_id"))
+    j = t.join(p.withColumnRenamed("unit_ph", "unit"), ["unit", "date"], "inner").where(same_batch)
+    return j.select("unit", "batch_id", "date", "temp_difference", "ph_difference")
 
 
 def truncated_minute_differences(readings: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
@@ -204,12 +217,10 @@ def asof_sensor_difference(
     max_lag_seconds: int = 120,
 ) -> DataFrame:
     """Each channel-2 reading in a production cultivation phase minus the latest channel-1 reading before it."""
-    typed = with_channels(current_readings(readings), sensor_map)
-    matches = production_cultivation(batches, phases).select(
-        "batch_row_id", "phase_row_id", "unit", "batch_id", "phase_start", "phase_end"
-    )
+    near, matches, extent = _near_phases(readings, batches, phases, pad_seconds=max_lag_seconds)
+    typed = with_channels(current_readings(near), sensor_map)
     c2 = readings_in_phases(
-        typed.where(F.col("channel") == 2).select("unit", "sensor_type", "ts", "value"), matches
+        typed.where(F.col("channel") == 2).select("unit", "sensor_type", "ts", "value"), matches, extent=extent
     ).select("batch_row_id", "phase_row_id", "unit", "batch_id", "sensor_type", "ts", "value")
     c1 = typed.where(F.col("channel") == 1).select("unit", "sensor_type", "ts", "value")
     out = asof_pairs(c2, c1, max_lag_seconds=max_lag_seconds)

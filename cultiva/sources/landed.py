@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cultiva.functions.filenames import file_kind, file_stem, file_suffix, file_unit
@@ -149,22 +149,33 @@ def read_landed_files(spark, path: str, path_glob: str | None = None, received_a
     ``path`` is a folder (or glob) of arriving files; ``path_glob`` narrows
     the file names (for example ``'*.tsv'``).  Each file becomes its numbered
     lines (1 is the header); ``received_at`` defaults to the file's
-    modification time, zone-free.  A file is read whole by one task, so
-    this suits the line-per-reading files of the process, not single
-    multi-gigabyte files.
+    modification time, zone-free.  Lines end at a line feed; an empty file
+    has none.
+
+    Large files are read in blocks by many tasks.  A line's number is its
+    place in the block plus the lines of the file's earlier blocks, which
+    come from one count per block.
     """
     from cultiva.functions.timecols import from_instant
 
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    raw = reader.text(path, wholetext=True).select(
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
-        "value",
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    blocks = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select(
+        "_path", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")
+    )
+    lines = raw.join(broadcast_if_small(shifts, HEADER_BROADCAST_ROWS), ["_path", "_block"]).select(
+        "file_name", "_mtime", (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"), "line"
     )
-    lines = F.split(F.col("value"), "\n", -1)
-    body = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    out = raw.select("file_name", "_mtime", F.posexplode(body).alias("_i", "line"))
     when = from_instant("_mtime") if received_at is None else F.lit(received_at).cast("timestamp_ntz")
-    return out.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line", when.alias("received_at"))
+    return lines.select("file_name", "line_no", "line", when.alias("received_at"))

@@ -40,6 +40,25 @@ def test_files_on_disk_read_as_numbered_lines(spark, scratch):
     ]
 
 
+def test_lines_of_a_file_read_in_many_blocks_keep_their_numbers(spark, scratch):
+    folder = _local(scratch)
+    folder.mkdir(parents=True)
+    long_file = [f"line {i} " + "x" * (i % 50) for i in range(1, 401)]
+    long_file[100] = long_file[399] = ""
+    (folder / "a.tsv").write_text("\n".join(long_file) + "\n")
+    (folder / "b.tsv").write_text("one\ntwo")
+    (folder / "c.tsv").write_text("")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = read_landed_files(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 10
+        got = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [("a.tsv", i, line) for i, line in enumerate(long_file, 1)]
+    assert got == want + [("b.tsv", 1, "one"), ("b.tsv", 2, "two")]
+
+
 def test_csv_report_replaces_earlier_file_and_round_trips(spark, scratch):
     r, b, p = frames(spark)
     from cultiva.plans.summary import batch_stats

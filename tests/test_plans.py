@@ -1,6 +1,8 @@
 """Physical plan shape of the heavy queries: no Python in the hot path, no nested loops, one readings shuffle."""
 
-from cultiva.plans.differences import all_batch_differences
+import re
+
+from cultiva.plans.differences import all_batch_differences, sensor_difference
 from cultiva.plans.phases import phase_readings
 from cultiva.plans.summary import batch_stats
 from cultiva.sources.tables import read_batches, read_phases, read_readings
@@ -24,10 +26,18 @@ def test_summary_and_differences_stay_in_the_jvm(spark, data_root):
 
 
 def test_readings_scan_gets_pushed_filters_and_pruned_columns(spark, data_root):
-    plan = _plan(batch_stats(*_tables(spark, data_root)))
-    scan = [line for line in plan.splitlines() if "readings.parquet" in line][0]
-    assert "PushedFilters: [In(sensor" in scan
-    assert "source_file" not in scan.split("ReadSchema:")[1]
+    r, b, p = _tables(spark, data_root)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        for df in (batch_stats(r, b, p), sensor_difference(r, b, p)):
+            for scan in [line for line in _plan(df).splitlines() if "readings.parquet" in line]:
+                pushed = scan.split("PushedFilters:")[1]
+                assert "In(sensor" in pushed or "EqualTo(sensor" in pushed
+                for bound in ("GreaterThanOrEqual(ts", "LessThanOrEqual(ts", "GreaterThanOrEqual(unit", "LessThanOrEqual(unit"):
+                    assert bound in pushed
+                assert "source_file" not in scan.split("ReadSchema:")[1]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_unbroadcast_phase_join_shuffles_readings_once(spark, data_root):
@@ -53,11 +63,18 @@ def test_differences_shuffle_readings_once(spark, data_root):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         df = all_batch_differences(r, b, p)
-        exchanges = [ln.strip() for ln in _plan(df).splitlines() if "Exchange hashpartitioning" in ln]
-        assert len(exchanges) == 2
+        spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+        lines = _plan(df).splitlines()
+        exchanges = [ln.strip() for ln in lines if "Exchange hashpartitioning" in ln]
+        # One scan and one shuffle for each sensor, so every reading moves once.
+        scans = [ln for ln in lines if "readings.parquet" in ln]
+        sensors = [re.findall(r"EqualTo\(sensor,(\w+)\)", ln) for ln in scans]
+        assert sorted(sensors) == [["ph1"], ["ph2"], ["temp1"], ["temp2"]]
+        assert len(exchanges) == 4
         assert all("REPARTITION_BY_COL" in e and "date" in e for e in exchanges)
         want = sorted(rows_of_spark(df))
     finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert want == sorted(rows_of_spark(all_batch_differences(r, b, p)))
