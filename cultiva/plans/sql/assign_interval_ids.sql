@@ -14,7 +14,8 @@ p AS (
          CASE WHEN regexp_matches(e, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$') THEN TRY_CAST(e AS TIMESTAMP) END AS end_date,
          CASE WHEN table_name = 'batch_info' AND raw_label IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A',
                 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL
-              ELSE raw_label END AS label
+              ELSE raw_label END AS label,
+         raw_label
   FROM iv
 )
 SELECT table_name, file_name, line_no,
