@@ -1,8 +1,8 @@
 """Remove passages that repeat across documents, by hashes of sliding sentence spans.
 
 A sentence ends at a full stop, an exclamation or question mark or a line break.  It is also cut after words whose hash ends in three zero
-bits, so that a passage pasted into the middle of a sentence, or one without marks, still has whole
-sentences of its own.  From every sentence on, the run of sentences that first reaches ``MIN_WORDS`` words is a span, and every sentence ends a span too.  Spans are
+bits, and after the lowest word of every ``WINDOW`` words in a row, so that a passage pasted into the middle of a sentence, or one without
+marks, still has whole sentences of its own: any ``MIN_WORDS + 2 * WINDOW`` words in a row hold a span that depends on them alone.  From every sentence on, the run of sentences that first reaches ``MIN_WORDS`` words is a span, and every sentence ends a span too.  Spans are
 compared by hash across all documents; the document with the smallest doc_id keeps a repeated span, the others lose its sentences.
 """
 
@@ -12,19 +12,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cultiva.llm.scratch import text_slices, written
+from cultiva.llm.scratch import text_slices
 from cultiva.llm.words import WHITE, mix, text_block, word_hashes
 
 MIN_WORDS = 25
+WINDOW = 8
 _NO_ID = -(1 << 63)
 _FACTOR = 0xD6E8FEB86659FD93
 _BLANK = np.isin(np.arange(256), list(WHITE))
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
+def _lowest(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether a word is the lowest of some ``WINDOW`` words in a row of its text; equal words are equally low.
+
+    Words whose hash ends in three zero bits are lower than all others, as sentences are cut after them anyway.
+    """
+    if len(hashes) < WINDOW:
+        return np.zeros(len(hashes), bool)
+    order = (hashes << np.uint64(61)) | (hashes >> np.uint64(3))
+    windows = len(hashes) - WINDOW + 1
+    least = order[:windows].copy()
+    for j in range(1, WINDOW):
+        np.minimum(least, order[j : j + windows], out=least)
+    text_of = np.repeat(np.arange(len(counts)), counts)
+    least[text_of[:windows] != text_of[WINDOW - 1 :]] = 0  # runs into the next text
+    most = np.zeros(len(hashes), np.uint64)
+    for j in range(WINDOW):
+        np.maximum(most[j : j + windows], least, out=most[j : j + windows])
+    return most == order
+
+
 class _Sentences:
     """Sentences and spans of consecutive texts, as places in their words and bytes."""
 
@@ -42,7 +63,7 @@ class _Sentences:
         last = np.zeros(n + 1, bool)
         last[np.cumsum(counts)[counts > 0] - 1] = True
         if n:
-            last[:n] |= _STOPS[self.raw[ends - 1]] | ((hashes & np.uint64(7)) == 0)
+            last[:n] |= _STOPS[self.raw[ends - 1]] | ((hashes & np.uint64(7)) == 0) | _lowest(hashes, counts)
             last[: n - 1] |= breaks[begins[1:]] > breaks[ends[:-1]]
         #: First word of each sentence, and the number of words.
         self.starts = np.concatenate(([0], np.flatnonzero(last[:n]) + 1))
@@ -126,12 +147,9 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keyed = docs.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID)))
-    spans = written(keyed.select("doc", "text").mapInArrow(_spans(min_words), "doc long, spans array<long>"), "sentence-spans")
-    spans = spans.select("doc", F.explode("spans").alias("span"))
-    shared = spans.groupBy("span").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")).where("keeper < last")
-    repeated = (
-        spans.join(shared.select("span", "keeper"), "span").where("doc <> keeper").groupBy("doc").agg(F.collect_set("span").alias("repeated"))
-    )
+    spans = keyed.select("doc", "text").mapInArrow(_spans(min_words), "doc long, spans array<long>").select("doc", F.explode("spans").alias("span"))
+    keeper = F.min("doc").over(Window.partitionBy("span"))  # every span is shuffled once
+    repeated = spans.withColumn("keeper", keeper).where("doc <> keeper").groupBy("doc").agg(F.collect_set("span").alias("repeated"))
     return (
         keyed.join(repeated, "doc", "left")
         .select("doc_id", "text", "repeated")

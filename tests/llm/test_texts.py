@@ -18,7 +18,7 @@ from cultiva.llm.packing import cut, pack
 from cultiva.llm.shingle_join import near_duplicates, without_near_duplicates
 from cultiva.llm.span_dedup import drop_repeated_spans
 from cultiva.llm.token_counts import token_counts
-from tests.llm.odd_texts import PASSAGE, SCHEMA, rows
+from tests.llm.odd_texts import PASSAGE, SCHEMA, rows, sentences
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 WORD = r"[^\x20\x09-\x0D]+"
@@ -166,3 +166,16 @@ def test_repeated_passage_stays_in_the_first_document(docs):
     assert middle not in out[5]["text"] and out[5]["text"].startswith(texts[5][:400]) and out[5]["text"].endswith(texts[5][-400:])
     assert out[1]["text"] == "" and out[6]["text"] is None
     assert all(out[i]["text"] == texts[i] for i in (7, 8, 9, 11, 12, 14))
+
+
+def test_passages_pasted_into_sentences_are_found(spark):
+    def prose(seed, n):  # without marks, so that only the words themselves can say where a passage is cut
+        return sentences(seed, n).replace(".", "").lower().split()
+
+    parts = [(prose(1000 + i, 5), prose(2000 + i, 7)[:51], prose(3000 + i, 5), prose(4000 + i, 6), prose(5000 + i, 4)) for i in range(300)]
+    texts = [" ".join(a + p + b) for a, p, b, _, _ in parts] + [" ".join(c + p + d) for _, p, _, c, d in parts]
+    out = {r["doc_id"]: r["text"] for r in drop_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(out[i] == texts[i] for i in range(300))
+    for i, (_, p, _, c, d) in enumerate(parts):
+        left = out[300 + i].split()
+        assert left[: len(c)] == c and left[-len(d) :] == d and len(left) < len(c) + len(d) + 16, p
