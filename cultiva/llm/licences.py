@@ -2,8 +2,8 @@
 
 Rolling hashes of every two consecutive words are joined to the places where the templates have them.  Matches of one
 template at the same offset, text position minus template position, lie on a diagonal.  A short phrase is there if
-its diagonal is complete.  A long notice may have words added or missing, so neighbouring diagonals are merged before their votes are
-held against the notice's length.
+its diagonal is complete.  A long notice may have words added or missing, so neighbouring diagonals are merged.  Where their votes
+suffice, the stretch is verified: only different places of the notice that the text has in the notice's order count towards its length.
 """
 
 from __future__ import annotations
@@ -74,6 +74,26 @@ def _rolling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row += len(counts)
 
 
+def _in_order(diagonals: Column, pairs: Column) -> Column:
+    """Most places of a template that a text has one after the other, from the places matched on each diagonal."""
+    matches = F.flatten(
+        F.transform(
+            diagonals,
+            lambda d: F.transform(
+                F.filter(F.sequence(F.lit(0), pairs - 1), lambda place: F.getbit(d["places"], place) == 1),
+                lambda place: F.struct((d["diagonal"] + place).alias("at"), (-place).alias("back")),
+            ),
+        )
+    )
+    # Element i: the longest row so far that ends before place i.  Places matched by the same words come last first, so they don't add up.
+    longest = F.aggregate(
+        F.array_sort(matches),
+        F.array_repeat(F.lit(0), pairs + 1),
+        lambda rows, m: F.transform(rows, lambda n, i: F.when(i > -m["back"], F.greatest(n, F.get(rows, -m["back"]) + 1)).otherwise(n)),
+    )
+    return F.get(longest, pairs)
+
+
 def _labels(which: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
 
@@ -96,13 +116,15 @@ def licence_labels(docs: DataFrame) -> DataFrame:
     )
     document = ["part", "row", "doc_id", "n_words"]
     template = ["template", "label", "pairs", "phrase"]
-    votes = found.groupBy(*document, *template, "diagonal").agg(F.count("place").alias("votes"))
-    # A phrase needs its whole diagonal; a notice sums the diagonals of one stretch of the text.
+    # The matched places of a diagonal are the bits of a number; templates have fewer than 64 pairs.
+    votes = found.groupBy(*document, *template, "diagonal").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
+    # A phrase needs its whole diagonal; a notice takes the diagonals of one stretch of the text together.
     near = F.when(F.col("phrase"), F.col("diagonal")).otherwise(F.floor(F.col("diagonal") / DRIFT))
     spans = votes.withColumn("near", F.explode(F.when(F.col("phrase") | F.col("phrase").isNull(), F.array(near)).otherwise(F.array(near, near + 1))))
     spans = (
         spans.groupBy(*document, *template, "near")
-        .agg(F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("cover"))
+        .agg(F.sum(F.bit_count("places")).alias("votes"), F.collect_list(F.struct("diagonal", "places")).alias("diagonals"))
+        .withColumn("cover", F.when(F.col("votes") >= COVER * F.col("pairs"), _in_order(F.col("diagonals"), F.col("pairs")) / F.col("pairs")))
         .withColumn("hit", F.col("cover") >= F.when(F.col("phrase"), 1.0).otherwise(COVER))
     )
     base = F.col("hit") & F.col("phrase")

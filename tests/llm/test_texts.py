@@ -147,6 +147,21 @@ def test_licence_phrases_match_plain_search(docs):
     assert labels[13] == "mit-notice" and labels[0] == ""  # a changed notice is still found
 
 
+def test_notices_need_their_words_in_order(spark):
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    words = notice.split()
+    texts = {  # made up for the test
+        "Transfers all rights to A and all rights to B": ("", 0.0),
+        "All rights to A. All rights reserved": ("reserved", 1.0),
+        notice: ("bsd-notice", 1.0),
+        " ".join(words[:10] + ["however"] + words[10:]): ("bsd-notice", 19 / 20),
+        " ".join(words[:8] + words[:8] + words[:8]): ("", 0.0),
+        " ".join(words[11:] + words[:11]): ("", 0.0),
+    }
+    out = licence_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["labels"], round(r["score"], 9)) for r in out} == {i: (a, round(b, 9)) for i, (a, b) in enumerate(texts.values())}
+
+
 def test_fingerprints_follow_order_and_edits(docs):
     texts = sorted(((-1 if r[0] is None else r[0]), r[1] or "") for r in rows() if r[0] != 4)
     out = {(-1 if r["doc_id"] is None else r["doc_id"]): r for r in fingerprint_report(docs.where("doc_id is null or doc_id <> 4")).collect()}
