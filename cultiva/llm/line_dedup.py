@@ -2,8 +2,8 @@
 
 The hashes of a batch's lines are written as one sorted run.  When a level holds ``FANOUT`` runs
 they are merged into one run of the next level, so a store that has seen n batches
-holds about log(n) runs.  A batch is cleaned by a merge anti-join of its lines with the
-runs, and adds its own run.
+holds about log(n) runs.  Which document keeps a line is known only after the last batch,
+so all runs are merged then and joined once with the lines of all documents.
 
 Only DataFrame expressions are used.
 """
