@@ -1,9 +1,8 @@
 """Token counts of whole texts by a two-tier lookup in the map tasks.
 
-The first tier is a compact table of the most frequent words and their token counts, taken from
-a bounded sample and broadcast.  Words it lacks are encoded once by each worker and
-kept there.  No word is ever shuffled.  The sample only decides what is
-looked up faster; every text is counted in full.
+The first tier is a compact table of the most frequent words and their token counts, counted over
+all texts and broadcast.  Every map task counts with bounded memory and passes on only its top words.  Words the table lacks are encoded
+once by each worker and kept there.  The table only decides what is looked up faster; every text is counted in full.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 from cultiva.llm.scratch import text_slices
 from cultiva.llm.wordcache import WordCache, shared_cache, special_strings, tokenizer
 
-#: Documents in the sample (about), and entries of the broadcast table (at most).
-SAMPLE_DOCS = 2000
+#: Entries of the broadcast table, and words that a map task passes on for it (at most).
 TABLE_WORDS = 50_000
 
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -41,10 +39,8 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, path: str) -> dict[str, int]:
-    """Token counts of the most frequent words in a sample of the texts: at most ``TABLE_WORDS`` entries."""
-    total = docs.count()
-    sample = docs.select("text").sample(min(1.0, SAMPLE_DOCS / max(total, 1)), seed=7)
-    top = sample.mapInArrow(_common, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    """Token counts of the most frequent words in all texts: at most ``TABLE_WORDS`` entries."""
+    top = docs.select("text").mapInArrow(_common, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = [r["word"] for r in top.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).collect()]
     made = tokenizer(path).encode_batch_fast(words, add_special_tokens=False)
     return {w: len(e) for w, e in zip(words, made, strict=True)}

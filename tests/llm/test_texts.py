@@ -17,7 +17,7 @@ from cultiva.llm.mixing import mix_decisions, mixed
 from cultiva.llm.packing import cut, pack
 from cultiva.llm.shingle_join import near_duplicates, without_near_duplicates
 from cultiva.llm.span_dedup import drop_repeated_spans
-from cultiva.llm.token_counts import token_counts
+from cultiva.llm.token_counts import frequent_words, token_counts
 from tests.llm.odd_texts import PASSAGE, SCHEMA, rows, sentences
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -133,6 +133,11 @@ def test_token_counts_are_the_librarys(docs):
     assert Counter(tuple(r) for r in token_counts(docs).collect()) == want
 
 
+def test_frequent_words_come_from_all_texts(spark):
+    made = spark.range(6000).selectExpr("concat('word', id) as text")
+    assert len(frequent_words(made, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))) == 6000
+
+
 def test_licence_phrases_match_plain_search(docs):
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     want = Counter()
