@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cultiva.llm import fingerprints, licences, line_dedup, mixing, packing, quality, shingle_join, span_dedup, token_counts, vector_dedup
+from cultiva.llm import (
+    exact_dedup,
+    fingerprints,
+    lexical_search,
+    licences,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    shingle_join,
+    span_dedup,
+    token_alignment,
+    token_counts,
+    vector_dedup,
+)
 from cultiva.sources.tables import read_table
 
 
@@ -56,3 +70,18 @@ def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that earlier documents already have."""
     return span_dedup.drop_repeated_spans(read_table(spark, folder, "documents"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A-Z."""
+    return exact_dedup.copies(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    return token_alignment.token_alignment(read_table(spark, folder, "documents"))
