@@ -5,18 +5,19 @@ name; then adjacent names are paired and the pairs are named in the same way, un
 one name.  Two documents end with the same name on the same level exactly when their texts are equal; no hash
 decides anything.
 
-The sort is a range partitioning on the block and its row, so the copies of a frequent block lie in many
-tasks.  Each task numbers its own blocks, and one small row per task joins the numbers up.
+The blocks are sorted by a digest, their bytes and their row, so the copies of a frequent block lie in many
+tasks.  Each task numbers its own blocks; blocks at the ends of tasks, which others may hold too, take the smallest of their numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cultiva.llm.scratch import written
@@ -33,57 +34,61 @@ def _normalised(text: Column) -> Column:
 
 
 def _ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the distinct values of a sorted partition; its first and last value follow in rows of their own."""
-    part = TaskContext.get().partitionId()
-    first = last = None
+    """Number the distinct values of a partition that is sorted by ``digest`` and value.
+
+    The values of its first and last digest follow in rows of their own, since other partitions may have them too.
+    """
+    base = TaskContext.get().partitionId() << 40
+    columns: list[str] = []
+    first = digest = last = None
+    head: list[tuple] = []
+    tail: list[tuple] = []
     rank = 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        values = batch.column("value")
+        values, digests = batch.column("value"), batch.column("digest").to_numpy()
+        columns = columns or [n for n in batch.schema.names if n not in ("value", "digest")]
         if first is None:
-            first = last = values[0]
-        before = pa.concat_arrays([pa.array([last.as_py()], values.type), values[:-1]])
-        steps = pc.cumulative_sum(pc.not_equal(values, before).cast(pa.int64()))
-        ranks = pc.add(steps, rank)
-        rank, last = ranks[-1].as_py(), values[-1]
-        kept = [batch.column(n) for n in batch.schema.names if n != "value"]
-        none = pa.nulls(len(batch), values.type)
-        yield pa.RecordBatch.from_arrays([*kept, pa.array([part] * len(batch), pa.int32()), ranks, none], _names(batch))
+            first, empty = digests[0], [pa.nulls(0, batch.column(n).type) for n in columns]
+        before = pa.concat_arrays([pa.array([last], values.type), values[:-1]])
+        new = pc.fill_null(pc.not_equal(values, before), True).to_numpy(zero_copy_only=False)
+        names = base + rank + np.cumsum(new)
+        if digests[-1] != digest:
+            digest, tail = digests[-1], []
+        for ends, kept in ((first, head), (digest, tail)):
+            kept += [(int(names[i]), values[i].as_py()) for i in np.flatnonzero(new & (digests == ends))]
+        rank, last = int(names[-1]) - base, values[-1].as_py()
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(n) for n in columns), pa.array(names), pa.nulls(len(batch), values.type)], [*columns, "name", "shared"]
+        )
     if first is not None:
-        empty = [pa.nulls(2, batch.column(n).type) for n in batch.schema.names if n != "value"]
-        ends = pa.array([first.as_py(), last.as_py()], values.type)
-        yield pa.RecordBatch.from_arrays([*empty, pa.array([part] * 2, pa.int32()), pa.array([0, rank], pa.int64()), ends], _names(batch))
-
-
-def _names(batch: pa.RecordBatch) -> list[str]:
-    return [*(n for n in batch.schema.names if n != "value"), "part", "rank", "end"]
+        ends = sorted({*head, *tail})
+        none = [pa.nulls(len(ends), column.type) for column in empty]
+        names, values = pa.array([n for n, _ in ends], pa.int64()), pa.array([v for _, v in ends], pa.binary())
+        yield pa.RecordBatch.from_arrays([*none, names, values], [*columns, "name", "shared"])
 
 
 def named(blocks: DataFrame) -> DataFrame:
     """``blocks`` with an integer ``name`` in place of the binary ``value``: equal names for equal values only.
 
-    Names follow the order of the values.  ``row`` must not be null; it spreads the copies of one value over tasks.
+    ``row`` spreads the copies of one value over tasks.  Partitions are cut by a short digest, so that the cut points stay small; values
+    are told apart by all their bytes.
     """
     kept = [f for f in blocks.schema.fields if f.name != "value"]
-    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "part int, rank long, end binary"])
-    ranked = written(
-        blocks.repartitionByRange("value", "row").sortWithinPartitions("value").mapInArrow(_ranks, schema), "ranked-blocks"
-    )
-    parts = (
-        ranked.where("end is not null")
-        .groupBy("part")
-        .agg((F.max("rank") + 1).alias("n"), F.min_by("end", "rank").alias("first"), F.max_by("end", "rank").alias("last"))
-    )
-    in_order = Window.orderBy("part")  # one row for each partition of the sort
-    shared = F.coalesce((F.col("first") == F.lag("last").over(in_order)).cast("long"), F.lit(0))
-    offsets = parts.withColumn("new", F.col("n") - shared).select(
-        "part", (F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("offset")
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "name long, shared binary"])
+    in_order = (
+        blocks.withColumn("digest", F.xxhash64("value")).repartitionByRange("digest", "row").sortWithinPartitions("digest", "value")
     )
+    numbered = written(in_order.mapInArrow(_ranks, schema), "numbered-blocks")
+    # A value that partitions share has a number in each; the smallest is its name.  At most a few rows for each partition.
+    ends = numbered.where("shared is not null").select("name", "shared")
+    names = ends.groupBy("shared").agg(F.min("name").alias("least"), F.collect_set("name").alias("names"))
+    renamed = names.select("least", F.explode("names").alias("name")).where("name <> least")
     return (
-        ranked.where("end is null")
-        .join(F.broadcast(offsets), "part")
-        .select(*[f.name for f in kept], (F.col("offset") + F.col("rank")).alias("name"))
+        numbered.where("shared is null")
+        .join(F.broadcast(renamed), "name", "left")
+        .select(*[f.name for f in kept], F.coalesce("least", "name").alias("name"))
     )
 
 
