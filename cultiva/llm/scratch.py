@@ -35,15 +35,22 @@ def _release_memory() -> None:
         trim(0)
 
 
+def free_word_caches() -> None:
+    """Give back the memory that tokenizing tasks left in this worker; tasks without texts call it before they start."""
+    wordcache.forget()
+    _release_memory()
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", keep_words: bool = False) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about four megabytes of text (a longer text stays whole).
 
     Tokenizing tasks ``keep_words`` from task to task and get one megabyte at a time; in other tasks the worker
     first forgets the words that they left in it.
     """
-    if not keep_words:
-        wordcache.forget()
-    _release_memory()
+    if keep_words:
+        _release_memory()
+    else:
+        free_word_caches()
     most = WORD_BLOCK_BYTES if keep_words else BLOCK_BYTES
     for batch in batches:
         if not batch.num_rows:

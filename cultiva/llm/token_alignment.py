@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cultiva.llm.scratch import text_slices, written
-from cultiva.llm.wordcache import CACHE_WORDS, shared_cache
+from cultiva.llm.scratch import free_word_caches, text_slices, written
+from cultiva.llm.wordcache import shared_cache
 
 _WHITE = r"\t-\r \x85\xa0  -     　"
 #: A word with what goes before it.  Both tokenizers always cut where a space or a line feed follows other than white space.
@@ -34,6 +34,8 @@ UNIT = re.compile(rf"[ \n][{_WHITE}]*[^{_WHITE}]*(?:(?![ \n])[{_WHITE}]+[^{_WHIT
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of the end arrays in the first comparison at a new shift: eight tokens.
 PROBE = 64
+#: A worker forgets its words when it holds so many.
+CACHE_WORDS = 100_000
 #: Words that are encoded in one call.
 TOGETHER = 500
 
@@ -218,6 +220,7 @@ def _align(paths: tuple[str, str]):
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free_word_caches()
     counts = np.zeros(0, np.int64)
     for batch in batches:
         new = np.bincount(batch.column("links").flatten().to_numpy())
@@ -254,6 +257,7 @@ def token_alignment(docs: DataFrame, byte_path: str | None = None, piece_path: s
     table = docs.sparkSession.sparkContext.broadcast((counts, counts == highest[piece]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_word_caches()
         counts, best = table.value
         for batch in batches:
             column = batch.column("links")
