@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cultiva.plans import differences as _diff
+from cultiva.plans import history as _history
 from cultiva.plans import interval_reports as _ir
 from cultiva.plans import phase_analytics as _pa
 from cultiva.plans import phases as _phases
@@ -19,6 +20,8 @@ from cultiva.plans import summary as _summary
 from cultiva.plans import ingest as _ingest
 from cultiva.plans import merge as _merge
 from cultiva.plans import models as _models
+from cultiva.plans import reconcile as _reconcile
+from cultiva.plans import repair as _repair
 from cultiva.session import scratch_path
 from cultiva.sources import database as _db
 from cultiva.sources import landed as _landed
@@ -368,3 +371,21 @@ def unit_state_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     return _summary.correction_impact(*_rbp(spark, folder))
+
+
+def process_history_table(spark: SparkSession, folder: str) -> DataFrame:
+    return _history.process_history_table(*_rbp(spark, folder), read_sensor_map(spark, folder))
+
+
+def summary_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _history.summary_revision_history(*_rbp(spark, folder))
+
+
+def landed_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return _reconcile.landed_store_reconciliation(
+        read_landed(spark, folder), read_readings(spark, folder), read_sensor_map(spark, folder)
+    )
+
+
+def repair_interval_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return _repair.repair_interval_bounds(read_batches(spark, folder), read_phases(spark, folder))
