@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cultiva.plans import differences as _diff
+from cultiva.plans import excursions as _excursions
 from cultiva.plans import history as _history
 from cultiva.plans import interval_reports as _ir
 from cultiva.plans import phase_analytics as _pa
@@ -20,6 +21,7 @@ from cultiva.plans import summary as _summary
 from cultiva.plans import ingest as _ingest
 from cultiva.plans import merge as _merge
 from cultiva.plans import models as _models
+from cultiva.plans import recognition as _recognition
 from cultiva.plans import reconcile as _reconcile
 from cultiva.plans import repair as _repair
 from cultiva.session import scratch_path
@@ -389,3 +391,11 @@ def landed_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_interval_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return _repair.repair_interval_bounds(read_batches(spark, folder), read_phases(spark, folder))
+
+
+def golden_profile_excursions(spark: SparkSession, folder: str) -> DataFrame:
+    return _excursions.golden_profile_excursions(*_rbp(spark, folder))
+
+
+def phase_recognition_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _recognition.phase_recognition_model(*_rbp(spark, folder), read_sensor_map(spark, folder))
