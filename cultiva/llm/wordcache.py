@@ -78,7 +78,8 @@ class WordCache:
                 continue
             head = w.rstrip(MARKS)
             tail = w[len(head) :]
-            if tail and not head[-1:].isalpha():
+            # A letter whose lower case is several characters ends in one that joins with the marks.
+            if tail and not (head[-1:].isalpha() and len(head[-1].lower()) == 1):
                 head, tail = w, ""
             if self.fold_case and head.isascii() and "<" not in head:
                 head = head.lower()

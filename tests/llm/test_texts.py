@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import struct
 import zlib
@@ -14,7 +15,7 @@ from cultiva.llm.fingerprints import fingerprint_report
 from cultiva.llm.licences import licence_labels
 from cultiva.llm.line_dedup import drop_repeated_lines, line_report
 from cultiva.llm.mixing import mix_decisions, mixed
-from cultiva.llm.packing import cut, pack
+from cultiva.llm.packing import cut, encoded, pack
 from cultiva.llm.shingle_join import near_duplicates, without_near_duplicates
 from cultiva.llm.span_dedup import drop_repeated_spans
 from cultiva.llm.token_counts import frequent_words, token_counts
@@ -199,3 +200,15 @@ def test_passages_pasted_into_sentences_are_found(spark):
     for i, (_, p, _, c, d) in enumerate(parts):
         left = out[300 + i].split()
         assert left[: len(c)] == c and left[-len(d) :] == d and len(left) < len(c) + len(d) + 16, p
+
+
+def test_token_ids_of_many_scripts_match_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, rng = Tokenizer.from_file(path), random.Random(8)
+    letters = list("aZéßİIıŞĞñçŒœÅﬁ文字日本한국어اbвгДΣσς𝔘😀Àǅŉΐ") + ["̇", "́", "e\u0301", "İ", "Tİ", "the", "'s", "ing", "<|endoftext|>"]
+    marks = list(".,!?;:$&%#*'-() \n\t\u00a0\u3000") + ["...", " ", " ", "  "]
+    texts = ["KABUL ETTİ.", "İ! İ", "ETTİ..."]
+    texts += ["".join(rng.choice(letters if rng.random() < 0.7 else marks) for _ in range(rng.randrange(20))) for _ in range(20_000)]
+    want = whole.encode_batch_fast(texts, add_special_tokens=False)
+    for text, ids, w in zip(texts, encoded(texts, path), want, strict=True):
+        assert struct.unpack(f"<{len(ids) // 4}I", ids) == tuple(w.ids), text
