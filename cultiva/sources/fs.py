@@ -28,6 +28,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made under a name of its own in the same run; never call it with a given path."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     """Move file ``src`` over ``dst`` in one rename, replacing any earlier file there."""
     jvm = spark.sparkContext._jvm
