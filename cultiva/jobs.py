@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cultiva.plans import archive as _archive
 from cultiva.plans import differences as _diff
 from cultiva.plans import excursions as _excursions
 from cultiva.plans import history as _history
@@ -399,3 +400,7 @@ def golden_profile_excursions(spark: SparkSession, folder: str) -> DataFrame:
 
 def phase_recognition_model(spark: SparkSession, folder: str) -> DataFrame:
     return _recognition.phase_recognition_model(*_rbp(spark, folder), read_sensor_map(spark, folder))
+
+
+def archive_compressed_series(spark: SparkSession, folder: str) -> DataFrame:
+    return _archive.archive_compressed_series(read_readings(spark, folder), read_sensor_map(spark, folder))
