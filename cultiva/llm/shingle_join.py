@@ -8,10 +8,10 @@ parts; of the ways to choose all parts but one, one is free of differences, and
 hash is a signature that both sets share.  Sets are compared inside
 size bands, so both use the same regions.
 
-Large sets need only their first regions: with ``REGIONS`` of them in two parts each, a pair
-exactly at the threshold shares no signature with a chance of about 1e-8, and a more
-similar pair with far less.  Small sets use all regions, in three parts, and are partitioned again
-with other hashes while too many regions hold nothing.
+Small sets use all regions, in three parts, and are partitioned again with other hashes while too many regions
+hold nothing, so no pair is missed.  Of larger sets, by default only the first ``REGIONS`` regions are used, in two parts each: a pair exactly
+at the threshold then shares no signature with a chance of about 1e-8, and a more similar pair with far less.  With ``most_regions=None`` sets of
+all sizes are treated like small ones, which is exact and takes several times the space for signatures.
 
 A group of sets with one signature is never expanded into pairs.  Each member is
 compared with the group's first member; what then still lies in different components is
@@ -51,9 +51,9 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     return np.array(ends, np.int64)
 
 
-def _level(values: np.ndarray, sizes: np.ndarray, tags: np.ndarray, regions: np.ndarray, least: int, parts: int):
+def _level(values: np.ndarray, sizes: np.ndarray, tags: np.ndarray, regions: np.ndarray, least: int, parts: int, most: int):
     """Signatures of sorted ``values`` of consecutive sets: (set index, signature, strong), and weak regions per set."""
-    kept = np.minimum(regions, REGIONS)
+    kept = np.minimum(regions, most)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     slot = ((values >> np.uint64(32)) * (parts * regions[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     base = np.concatenate(([0], np.cumsum(parts * kept)))
@@ -73,11 +73,15 @@ def _level(values: np.ndarray, sizes: np.ndarray, tags: np.ndarray, regions: np.
     return np.repeat(of, parts), mix(seen ^ mix(place)).ravel(), strong.ravel(), weak
 
 
-def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(
+    shingles: np.ndarray, sizes: np.ndarray, percent: int, most_regions: int | None = REGIONS
+) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of consecutive sorted shingle sets: the index of the set and the signature.
 
-    Any two different sets with 100 * intersection >= percent * union share one.
+    Any two different sets with 100 * intersection >= percent * union share one; sets that need more than ``most_regions`` regions
+    do so but for a chance of about 1e-8 (None: always).
     """
+    most = most_regions or int(sizes.max(initial=0)) + 1
     if not len(shingles):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     bands = size_bands(int(sizes.max()) * 2, percent)
@@ -94,11 +98,11 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
                 if not len(which):
                     break
                 regions = differ // 2 + 1
-                slack = np.where(regions > REGIONS, 0, regions // 8)
+                slack = np.where(regions > most, 0, regions // 8)
                 regions = regions + slack
                 again = []
                 for large in (False, True):
-                    chosen = (regions > REGIONS) == large
+                    chosen = (regions > most) == large
                     one, number = which[chosen], regions[chosen]
                     if not len(one):
                         continue
@@ -107,7 +111,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
                         pieces = [np.sort(mix(p + np.uint64(level * 0x9E3779B97F4A7C1))) for p in pieces]
                     tags = (lower[one] * LEVELS + level).astype(np.uint64)
                     of, value, strong, weak = _level(
-                        np.concatenate(pieces), sizes[one], tags, number, 2 if large else 1, 2 if large else 3
+                        np.concatenate(pieces), sizes[one], tags, number, 2 if large else 1, 2 if large else 3, most
                     )
                     if large or level < LEVELS - 1:
                         of, value = of[strong], value[strong]
@@ -131,7 +135,7 @@ def _sets(batch: pa.RecordBatch, width: int):
     return shingles, sizes, starts, ids
 
 
-def _describe(width: int, percent: int):
+def _describe(width: int, percent: int, most_regions: int | None):
     """Per document: a row number, its set's size and identity, and the set's signatures (once in a task)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +148,7 @@ def _describe(width: int, percent: int):
                     seen.add(one)
                     fresh[i] = True
             own = np.where(fresh, sizes, 0)
-            of, marks = signatures(shingles[np.repeat(fresh, sizes)], own, percent)
+            of, marks = signatures(shingles[np.repeat(fresh, sizes)], own, percent, most_regions)
             order = np.argsort(of, kind="stable")
             owner = np.repeat(np.arange(len(sizes)), sizes)
             bucket = owner * SKETCH_BITS + (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
@@ -212,13 +216,14 @@ def _shingles(docs: DataFrame, known: DataFrame, pairs: DataFrame, width: int) -
     return written(sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, most_regions: int | None = REGIONS) -> DataFrame:
     """Size of each document's shingle set and the component of near-duplicates it belongs to.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words are
     runs without ASCII white space, A-Z lower-cased; a shingle is
     ``width`` of them (a shorter text has its whole sequence as the one shingle).
-    Documents link when 100 * intersection >= percent * union.
+    Documents link when 100 * intersection >= percent * union.  Of texts that need more than ``most_regions`` regions, a link
+    can be missed with a chance of about 1e-8; None rules that out.
 
     Returns one row per input row: ``doc_id, n_shingles, component_id``, where
     ``component_id`` is the smallest doc_id reachable by links.  Null or
@@ -228,7 +233,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = written(
         docs.mapInArrow(
-            _describe(width, percent), "row long, doc_id long, n_shingles long, set_id long, marks array<long>, sketch array<long>"
+            _describe(width, percent, most_regions), "row long, doc_id long, n_shingles long, set_id long, marks array<long>, sketch array<long>"
         ),
         "shingle-signatures",
     )

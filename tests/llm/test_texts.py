@@ -8,6 +8,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from cultiva.llm.licences import licence_labels
 from cultiva.llm.line_dedup import drop_repeated_lines, line_report
 from cultiva.llm.mixing import mix_decisions, mixed
 from cultiva.llm.packing import cut, encoded, pack
-from cultiva.llm.shingle_join import near_duplicates, without_near_duplicates
+from cultiva.llm.shingle_join import near_duplicates, signatures, without_near_duplicates
 from cultiva.llm.span_dedup import drop_repeated_spans
 from cultiva.llm.token_counts import frequent_words, token_counts
 from tests.llm.odd_texts import PASSAGE, SCHEMA, rows, sentences
@@ -212,3 +213,35 @@ def test_token_ids_of_many_scripts_match_the_library():
     want = whole.encode_batch_fast(texts, add_special_tokens=False)
     for text, ids, w in zip(texts, encoded(texts, path), want, strict=True):
         assert struct.unpack(f"<{len(ids) // 4}I", ids) == tuple(w.ids), text
+
+
+def test_all_regions_link_every_pair_at_the_threshold():
+    rng, pairs = np.random.default_rng(2), 0
+    for size in [45, 90, 180, 450, 900, 1800, 4500] * 30:
+        shared = size * 8 // 9 + 1  # of two sets of this size, so that both reach 0.8 just so
+        values = rng.integers(0, 1 << 63, 2 * size - shared, np.uint64) * np.uint64(2)
+        a, b = np.sort(values[:size]), np.sort(np.concatenate((values[:shared], values[size:])))
+        of, marks = signatures(np.concatenate((a, b)), np.array([size, size]), 80, None)
+        assert set(marks[of == 0].tolist()) & set(marks[of == 1].tolist()), size
+        pairs += 1
+    assert pairs == 210
+
+
+def test_long_near_duplicates_match_all_pairs(spark):
+    rng, texts = random.Random(6), []
+    for family in range(4):
+        base = sentences(200 + family, 180).split()  # over 1,400 words
+        for changes in (0, 12, 26, 32, 40, 90):
+            words = base.copy()
+            for place in rng.sample(range(len(words)), changes):
+                words[place] = f"new{rng.random()}"
+            texts.append(" ".join(words))
+    sets, group = [_shingles(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                group = [group[j] if g == group[i] else g for g in group]
+    least = {g: group.index(g) for g in group}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates(rows, most_regions=None).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(i, least[g]) for i, g in enumerate(group)]
