@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -235,6 +237,12 @@ def landed_violations(landed: DataFrame, readings: DataFrame, sensor_map: DataFr
     return file_rules.unionByName(line_rules).unionByName(dups).unionByName(iv_rules)
 
 
+def landed_days(landed: DataFrame, sensor_map: DataFrame) -> list[dt.date]:
+    """Calendar days that landed sensor lines have readings of."""
+    lines = coerce_types(landed, sensor_map).where("ts is not null")
+    return [r[0] for r in lines.select(F.to_date("ts")).distinct().collect()]  # bounded by the calendar
+
+
 def new_readings(landed: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Valid landed sensor lines as readings rows, stamped with their file and arrival time."""
     return coerce_types(landed, sensor_map).where(F.col("violation").isNull()).select(
@@ -260,7 +268,7 @@ def ingest_landed_files(
     them later does not see the new rows, and the number of rows written
     (0 when the load was rejected).
     """
-    violations = landed_violations(landed, store.read("readings"), sensor_map).checkpoint(eager=True)
+    violations = landed_violations(landed, store.read("readings", days=landed_days(landed, sensor_map)), sensor_map).checkpoint(eager=True)
     if not violations.isEmpty():
         return violations, 0
     readings = new_readings(landed, sensor_map).checkpoint(eager=True)
@@ -344,7 +352,8 @@ LOADED_FILES_SCHEMA = "file_name string, received_at timestamp_ntz"
 
 def quarantine_ingest(spark: SparkSession, landed: DataFrame, sensor_map: DataFrame, store: TableStore) -> DataFrame:
     """Commit accepted readings and the quarantine together; return the accepted readings."""
-    accepted, quarantine = quarantine_split(landed, store.read("readings"), sensor_map)
+    stored = store.read("readings", days=landed_days(landed, sensor_map))
+    accepted, quarantine = quarantine_split(landed, stored, sensor_map)
     accepted = accepted.checkpoint(eager=True)
     store.commit({"readings": accepted, "quarantine": quarantine})
     return accepted
@@ -383,7 +392,8 @@ def incremental_ingest(
             break
         names = groups.where(F.col("group") == g).select("file_name", "received_at")
         part = todo.join(names.select("file_name"), "file_name", "left_semi")
-        accepted, quarantine = quarantine_split(part, store.read("readings"), sensor_map)
+        stored = store.read("readings", days=landed_days(part, sensor_map))
+        accepted, quarantine = quarantine_split(part, stored, sensor_map)
         store.commit(
             {"readings": accepted, "quarantine": quarantine, "loaded_files": names},
             commit_id=f"{start + g:010d}",

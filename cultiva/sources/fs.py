@@ -55,6 +55,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def match_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the folders that match a glob pattern, from one call."""
+    fs, p = _fs(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(p) or [] if st.isDirectory())
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

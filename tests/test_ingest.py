@@ -7,7 +7,7 @@ import pytest
 from cultiva.plans import ingest
 from cultiva.plans.nightly import LoadRejected, nightly_run
 from cultiva.sources.store import TableStore
-from cultiva.sources.tables import LANDED_LINES_SCHEMA, READINGS_SCHEMA, SENSOR_MAP_SCHEMA
+from cultiva.sources.tables import BATCH_INFO_SCHEMA, BATCH_PHASE_SCHEMA, LANDED_LINES_SCHEMA, READINGS_SCHEMA, SENSOR_MAP_SCHEMA
 from tests.compare import rows_of_spark
 from tests.landed_data import R1, SENSOR_MAP, landed_rows, stored_readings
 
@@ -134,3 +134,69 @@ def test_repeated_key_is_reported_for_a_broken_value(spark, inputs):
     landed = spark.createDataFrame([("U9_20240501_PH1.tsv", i + 1, x, R1) for i, x in enumerate(lines)], LANDED_LINES_SCHEMA)
     found = {(r["line_no"], r["rule"]) for r in ingest.landed_violations(landed, readings, smap).collect()}
     assert found == {(2, "bad_value"), (2, "duplicate_key"), (3, "duplicate_key")}
+
+
+def test_loads_read_only_the_days_they_bring(spark, scratch):
+    store = TableStore(spark, scratch)
+    moments = [dt.datetime(2024, 5, d, h) for d in (1, 2, 9) for h in (0, 23)]
+    rows = [("U1", "ph1", t, 7.0, "made.tsv", R1) for t in moments]
+    store.commit({"readings": spark.createDataFrame(rows[:3], READINGS_SCHEMA)}, "a")
+    store.commit({"readings": spark.createDataFrame(rows[3:], READINGS_SCHEMA)}, "b")
+    store.commit({"readings": spark.createDataFrame([], READINGS_SCHEMA)}, "c")
+    assert sorted(r["ts"] for r in store.read("readings").collect()) == moments
+    assert [r["ts"] for r in store.read_commit("a", "readings").orderBy("ts").collect()] == moments[:3]
+
+    some = store.read("readings", days=[dt.date(2024, 5, 2), dt.date(2024, 5, 4)])
+    assert sorted(r["ts"] for r in some.collect()) == moments[2:4]
+    assert {f.split("/")[-2] for f in some.inputFiles()} == {"day=2024-05-02"}
+    assert store.read("readings", days=[]).isEmpty()
+
+    over = TableStore(spark, f"{scratch}/over", base=f"{scratch}/base")
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(f"{scratch}/base/readings.parquet")
+    assert sorted(r["ts"] for r in over.read("readings", days=[dt.date(2024, 5, 2)]).collect()) == moments[2:4]
+    assert over.read("readings", days=[]).isEmpty()
+
+
+def test_new_interval_rows_continue_the_ids_in_time_order(spark):
+    def file(name, header, *lines):
+        return [(name, i + 1, line, R1) for i, line in enumerate([header, *lines])]
+
+    info, phase = "StartDate\tEndDate\tBatchID", "StartDate\tEndDate\tBatchPhase"
+    landed = file("U2_1_batch_info.csv", info, "2024-05-02 00:00:00\t2024-05-03 00:00:00\tKB2", "\t2024-05-03 00:00:00\tKB1")
+    landed += file(
+        "U1_1_batch_info.csv",
+        info,
+        "2024-05-02 00:00:00\t2024-05-03 00:00:00\tKB1",
+        "2024-05-02 00:00:00\t\tKB9",
+        "2024-05-02 00:00:00\t2024-05-03 00:00:00\tKB2",
+        "2024-05-01 00:00:00\t2024-05-09 00:00:00\tNA",
+    )
+    landed += file("U1_1_batch_phase.csv", phase, "2024-05-02 00:00:00\t\tcultivation", "2024-05-01 00:00:00\t\tpreperation")
+    stored = spark.createDataFrame([(7, "U1", None, None, "KA1"), (2, "U1", None, None, "KA2")], BATCH_INFO_SCHEMA)
+    none = spark.createDataFrame([], BATCH_PHASE_SCHEMA)
+    ids = ingest.assign_interval_ids(spark.createDataFrame(landed, LANDED_LINES_SCHEMA), stored, none)
+    assert sorted(tuple(r) for r in ids.collect()) == [
+        ("batch_info", "U1_1_batch_info.csv", 2, 11),
+        ("batch_info", "U1_1_batch_info.csv", 3, 10),  # no end comes first
+        ("batch_info", "U1_1_batch_info.csv", 4, 12),  # equal rows: the file name decides
+        ("batch_info", "U1_1_batch_info.csv", 5, 9),
+        ("batch_info", "U2_1_batch_info.csv", 2, 13),
+        ("batch_info", "U2_1_batch_info.csv", 3, 8),  # no start comes first of all
+        ("batch_phase", "U1_1_batch_phase.csv", 2, 2),
+        ("batch_phase", "U1_1_batch_phase.csv", 3, 1),
+    ]
+
+
+def test_column_rules_name_the_broken_rows(spark):
+    batches = [(1, "U1", None, None, "KA00010001"), (2, "U1", None, None, "KA000100012"), (3, "U1", None, None, None)]
+    rows = [("U1", "ph1", R1, 7.0, "made.tsv", R1), ("U1", "ph1", None, 7.0, "made.tsv", R1), ("U1", "ph1", R1, None, "made.tsv", R1)]
+    broken = ingest.check_column_constraints(
+        spark.createDataFrame(batches, BATCH_INFO_SCHEMA),
+        spark.createDataFrame([], BATCH_PHASE_SCHEMA),
+        spark.createDataFrame(rows, READINGS_SCHEMA),
+    )
+    assert sorted((tuple(r) for r in broken.collect()), key=str) == [
+        ("batch_info", 2, "batch_id_too_long", "KA000100012"),
+        ("readings", None, "reading_missing", None),
+        ("readings", None, "reading_missing", None),
+    ]
