@@ -167,9 +167,13 @@ def mix_decisions(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs`` repeated as often as the mix takes them.  Documents without words stay once."""
     sizes = written(_with_sizes(docs, seed), "mix-sizes")
-    own = docs.withColumns(
-        {"mix_source": F.col("source"), "size": word_count(), "mix_hash": F.xxhash64("doc_id", F.lit(seed))}
+    # The document's own columns stay together, so none is taken for one of the plan's.
+    own = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"),
+        F.col("source").alias("mix_source"),
+        word_count().alias("size"),
+        F.xxhash64("doc_id", F.lit(seed)).alias("mix_hash"),
     )
     rows = _decided(own, mixing_plan(sizes))
     repeats = F.when(F.col("size") == 0, 1).otherwise(F.col("repeats"))
-    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(1), repeats))).select(*docs.columns)
+    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(1), repeats))).select("own.*")

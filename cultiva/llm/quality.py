@@ -188,4 +188,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
-    return _scored(docs, train(docs, labels)).where(F.col("quality_score") >= threshold).select(*docs.columns)
+    names = {c: c if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)}  # none is called like the score
+    scored = _scored(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), train(docs, labels))
+    return scored.where(F.col("quality_score") >= threshold).select(*[F.col(n).alias(c) for c, n in names.items()])
