@@ -14,12 +14,13 @@ from tokenizers import Tokenizer
 
 from cultiva.llm.fingerprints import fingerprint_report
 from cultiva.llm.licences import licence_labels
-from cultiva.llm.line_dedup import drop_repeated_lines, line_report
+from cultiva.llm.line_dedup import LineRuns, drop_repeated_lines, line_report
 from cultiva.llm.mixing import mix_decisions, mixed
 from cultiva.llm.packing import cut, encoded, pack
 from cultiva.llm.shingle_join import near_duplicates, signatures, without_near_duplicates
 from cultiva.llm.span_dedup import drop_repeated_spans
 from cultiva.llm.token_counts import frequent_words, token_counts
+from cultiva.session import scratch_path
 from tests.llm.odd_texts import PASSAGE, SCHEMA, rows, sentences
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -80,6 +81,27 @@ def test_lines_match_plain_rule(docs):
     assert drop_repeated_lines(docs).columns == docs.columns
 
 
+def test_lines_of_later_documents_join_the_stored_runs(spark):
+    # Line k stands in the documents from k to 29, so lines 0 to 25 are in five or more.
+    lines = spark.range(30).selectExpr("id as doc", "explode(sequence(0, id)) as k1").selectExpr("doc", "k1", "-k1 as k2")
+    folder = scratch_path(spark, "runs")
+    for i in range(6):
+        runs = LineRuns(spark, folder, fanout=2)  # goes on from what the last one left
+        assert runs.batches == i
+        runs.add(lines.where(f"doc % 6 = {i}"))
+    assert LineRuns(spark, folder, fanout=2).runs == [(0, 3), (4, 5)]
+    assert sorted(tuple(r) for r in runs.repeated(5).collect()) == [(k, -k, 29) for k in range(26)]
+    assert runs.repeated(31).isEmpty() and LineRuns(spark, scratch_path(spark, "no-runs")).repeated(1).isEmpty()
+
+
+def test_lines_of_earlier_documents_count(spark, docs):
+    folder, docs = scratch_path(spark, "runs"), docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    line_report(docs.where("doc_id < 19"), batches=2, folder=folder)
+    want = {tuple(r) for r in line_report(docs).where("doc_id >= 19").collect()}
+    assert {tuple(r) for r in line_report(docs.where("doc_id >= 19"), batches=1, folder=folder).collect()} == want
+    assert sum(r[2] for r in want) == 4  # two lines of each document but the last
+
+
 def test_mix_comes_near_its_targets(spark):
     made = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 97 as int)) as text", "case when id % 3 = 0 then 'hot' when id % 50 = 1 then null else concat('s', id % 7) end as source")
     out = mix_decisions(made).toPandas()
