@@ -1,6 +1,7 @@
 """Document quality by attention-based multiple-instance learning.
 
-A document is a bag of passages.  Each passage is encoded, gated attention (Ilse, Tomczak and Welling, 2018) weighs the
+A document is a bag of passages.  Each passage is encoded by its hashed byte trigrams, which tell words from strings of letters, and by its mix of
+letters, digits and marks.  Gated attention (Ilse, Tomczak and Welling, 2018) weighs the
 passages, and the weighted mean is scored.  Only documents are labelled; the attention learns by
 itself which passages give a bad document away.
 
@@ -22,11 +23,17 @@ from cultiva.llm.words import text_block
 
 #: Labelled documents that the model is trained on, at most.
 MAX_TRAINING_DOCS = 10_000
+#: Passages of a document that the model is trained on, at most; longer texts give evenly spaced ones.  Scores use all passages.
+MAX_TRAINING_PASSAGES = 32
 PASSAGE_BYTES = 512
+#: Buckets that byte trigrams are hashed into.
+BUCKETS = 256
 THRESHOLD = 0.7
 HELD_OUT = 2
 
 _WIDTH, _EPOCHS, _BATCH, _RATE = 16, 25, 500, 0.01
+#: Pull of the encoder's weights towards zero, so that few labelled documents don't overrate single trigrams.
+_DECAY = 0.01
 
 
 def _byte_kinds() -> np.ndarray:
@@ -41,23 +48,31 @@ def _byte_kinds() -> np.ndarray:
 
 
 _KINDS = _byte_kinds()
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint32)
 N_KINDS = int(_KINDS.max()) + 1
+N_FEATURES = N_KINDS + BUCKETS + 1
 
 
 def passages(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Encoded passages of consecutive texts, and the index of each text's first one.
 
     A text of n bytes has ceil(n / 512) passages, an empty one has a passage of zeros.  A passage is the square
-    roots of the shares of its bytes' kinds, and its length.
+    roots of the shares of its bytes' kinds and of its trigrams' buckets, and its length.
     """
     sizes = np.diff(offsets)
     count = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     first = np.concatenate(([0], np.cumsum(count)))
     within = np.arange(len(raw)) - np.repeat(offsets[:-1], sizes)
     of = np.repeat(first[:-1], sizes) + within // PASSAGE_BYTES
-    found = np.bincount(of * N_KINDS + _KINDS[raw], minlength=first[-1] * N_KINDS).reshape(-1, N_KINDS)
-    length = found.sum(1, keepdims=True)
-    return np.hstack([np.sqrt(found / np.maximum(length, 1)), length / PASSAGE_BYTES]), first[:-1]
+    kinds = np.bincount(of * N_KINDS + _KINDS[raw], minlength=first[-1] * N_KINDS).reshape(-1, N_KINDS)
+    length = kinds.sum(1, keepdims=True)
+    low = _LOWER[raw]
+    trigram = low[:-2] | (low[1:-1] << np.uint32(8)) | (low[2:] << np.uint32(16))
+    bucket = (trigram * np.uint32(0x9E3779B1)) >> np.uint32(24)
+    whole = of[:-2] == of[2:]
+    grams = np.bincount(of[:-2][whole] * BUCKETS + bucket[whole], minlength=first[-1] * BUCKETS).reshape(-1, BUCKETS)
+    shares = np.hstack([kinds, grams]) / np.maximum(length, 1)
+    return np.hstack([np.sqrt(shares), length / PASSAGE_BYTES]).astype(np.float32), first[:-1]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -70,8 +85,8 @@ class AttentionModel:
     def __init__(self, features: int, seed: int = 0):
         rng = np.random.default_rng(seed)
         shapes = {"W": (features, _WIDTH), "b": _WIDTH, "V": (_WIDTH, _WIDTH), "U": (_WIDTH, _WIDTH), "w": _WIDTH, "c": _WIDTH, "d": 1}
-        self.p = {k: rng.normal(0, 0.3, s) for k, s in shapes.items()}
-        self.mean, self.scale = np.zeros(features), np.ones(features)
+        self.p = {k: rng.normal(0, 0.03 if k == "W" else 0.3, s) for k, s in shapes.items()}
+        self.mean, self.scale = np.zeros(features, np.float32), np.ones(features, np.float32)
 
     def _forward(self, x: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
         p, bag = self.p, np.repeat(np.arange(len(first)), np.diff([*first, len(x)]))
@@ -96,12 +111,12 @@ class AttentionModel:
         dt, dg = ds[:, None] * p["w"] * g * (1 - t * t), ds[:, None] * p["w"] * t * g * (1 - g)
         dh = (a[:, None] * dz[bag] + dt @ p["V"].T + dg @ p["U"].T) * (1 - h * h)
         out = {"W": x.T @ dh, "b": dh.sum(0), "V": h.T @ dt, "U": h.T @ dg, "w": (t * g).T @ ds, "c": f["z"].T @ dy, "d": dy.sum(keepdims=True)}
-        return {k: v + 1e-4 * p[k] for k, v in out.items()}
+        return {k: v + (_DECAY if k == "W" else 1e-4) * p[k] for k, v in out.items()}
 
     def fit(self, bags: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> AttentionModel:
         rng = np.random.default_rng(seed)
         everything = np.concatenate(bags)
-        self.mean, self.scale = everything.mean(0), everything.std(0) + 0.01
+        self.mean, self.scale = everything.mean(0), everything.std(0) + np.float32(0.01)
         bags = [(b - self.mean) / self.scale for b in bags]
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
         v = {k: np.zeros_like(x) for k, x in self.p.items()}
@@ -129,7 +144,8 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         x, first = passages(*text_block(batch.column("text")))
         ends = [*first[1:], len(x)]
-        values = [x[a:b].astype(np.float32).tobytes() for a, b in zip(first, ends, strict=True)]
+        chosen = [np.unique(np.linspace(a, b - 1, min(b - a, MAX_TRAINING_PASSAGES)).astype(int)) for a, b in zip(first, ends, strict=True)]
+        values = [x[rows].tobytes() for rows in chosen]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(values, pa.binary())], ["label", "passages"])
 
 
@@ -146,13 +162,13 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
         .mapInArrow(_encode, "label double, passages binary").collect()
     )
-    model = AttentionModel(N_KINDS + 1)
+    model = AttentionModel(N_FEATURES)
     targets = np.array([r["label"] for r in rows])
     if len(set(targets)) < 2:
         model.p = {k: np.zeros_like(v) for k, v in model.p.items()}
         model.p["d"] += 4.0 * (2 * targets.mean() - 1 if len(targets) else 0)
         return model
-    bags = [np.frombuffer(r["passages"], np.float32).reshape(-1, N_KINDS + 1).astype(float) for r in rows]
+    bags = [np.frombuffer(r["passages"], np.float32).reshape(-1, N_FEATURES) for r in rows]
     return model.fit(bags, targets)
 
 

@@ -1,10 +1,13 @@
 """Near-duplicate vectors against all pairs, the quality model on held-out texts, and the components of long chains."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cultiva.llm.components import components
-from cultiva.llm.quality import good_documents, quality_scores
+from cultiva.llm.quality import MAX_TRAINING_PASSAGES, N_FEATURES, _encode, good_documents, quality_scores
 from cultiva.llm.vector_dedup import near_vectors
 from tests.llm.odd_texts import sentences
 
@@ -49,3 +52,20 @@ def test_quality_is_learned_from_labels(spark):
     assert kept == {r["doc_id"] for r in out if r["predicted"]}
     assert quality_scores(docs, labels.where("false")).count() == 402
     assert quality_scores(docs.where("false"), labels).isEmpty()
+
+
+def test_quality_tells_words_from_shuffled_letters(spark):
+    # Made-up junk: the same letters, digits and marks as ordinary sentences, in any order.
+    rng = random.Random(8)
+    texts = [sentences(i, 12) for i in range(600)]
+    texts = [t if i % 2 else "".join(rng.sample(t, len(t))) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = quality_scores(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))).where("held_out").collect()
+    assert len(out) > 100 and sum(r["predicted"] == r["doc_id"] % 2 for r in out) >= 0.98 * len(out)
+
+
+def test_long_texts_give_evenly_spaced_passages_to_the_training():
+    text = "".join(f"{i:06} word " for i in range(10_000))
+    batch = pa.RecordBatch.from_pydict({"label": [1.0, 0.0, 0.0], "text": [text, "short", None]})
+    sizes = [len(v) // (4 * N_FEATURES) for v in next(_encode(iter([batch]))).column("passages").to_pylist()]
+    assert sizes == [MAX_TRAINING_PASSAGES, 1, 1]
