@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cultiva.llm.scratch import text_slices
+from cultiva.llm.scratch import text_slices, written
 from cultiva.llm.wordcache import WordCache, shared_cache, special_strings, tokenizer
 
 #: Entries of the broadcast table, and words that a map task passes on for it (at most).
-TABLE_WORDS = 50_000
+TABLE_WORDS, TASK_WORDS = 50_000, 10_000
 
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the one white-space character before it; of more white space, all but the last stands alone.
@@ -34,14 +34,25 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.update(UNIT.findall(text or ""))
         if len(counts) > 10 * TABLE_WORDS:
             counts = Counter(dict(counts.most_common(TABLE_WORDS)))
-    top = counts.most_common(TABLE_WORDS)
+    top = counts.most_common(TASK_WORDS)
     yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
 
 
 def frequent_words(docs: DataFrame, path: str) -> dict[str, int]:
-    """Token counts of the most frequent words in all texts: at most ``TABLE_WORDS`` entries."""
+    """Token counts of the most frequent words in all texts: at most ``TABLE_WORDS`` entries.
+
+    Words are grouped by the size of their count, in steps of a tenth; the groups that fit into the table go in whole.  So only
+    the table's own words reach the driver.
+    """
     top = docs.select("text").mapInArrow(_common, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [r["word"] for r in top.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).collect()]
+    top = written(top.withColumn("step", F.floor(F.log("n") * 10).cast("int")), "frequent-words")
+    least, held = None, 0
+    for r in top.groupBy("step").count().orderBy(F.desc("step")).collect():
+        held += r["count"]
+        if held > TABLE_WORDS:
+            break
+        least = r["step"]
+    words = [r["word"] for r in top.where(F.col("step") >= F.lit(least)).select("word").collect()]
     made = tokenizer(path).encode_batch_fast(words, add_special_tokens=False)
     return {w: len(e) for w, e in zip(words, made, strict=True)}
 
