@@ -94,14 +94,37 @@ class _Sentences:
         return slice(*np.searchsorted(self.text[self.first], [i, i + 1]))
 
 
+def _has_earlier(spans: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document holds the span, too."""
+    order = np.argsort(docs, kind="stable")
+    order = order[np.argsort(spans[order], kind="stable")]
+    ordered = spans[order]
+    begins = np.concatenate((np.ones(min(1, len(order)), bool), ordered[1:] != ordered[:-1]))
+    first = order[np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
+    found = np.zeros(len(order), bool)
+    found[order] = docs[order] > docs[first]
+    return found
+
+
 def _spans(min_words: int):
+    """Distinct spans of each text.
+
+    Those that a smaller document of the same block of texts holds are known to be repeated.  They come in a row with the document as ``own`` key;
+    so of a span that very many documents share, only one a block is compared with other blocks.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             s = _Sentences(batch.column("text"), min_words)
             held = [np.unique(s.spans[s.of_text(i)]) for i in range(batch.num_rows)]
-            ends = np.concatenate(([0], np.cumsum([len(h) for h in held]))).astype(np.int32)
-            values = pa.array(np.concatenate(held) if held else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc", "spans"])
+            spans, text = np.concatenate(held), np.repeat(np.arange(len(held)), [len(h) for h in held])
+            docs = batch.column("doc").to_numpy()
+            repeated = _has_earlier(spans, docs[text])
+            for chosen in (~repeated, repeated):
+                ends = np.concatenate(([0], np.cumsum(np.bincount(text[chosen], minlength=len(held))))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(spans[chosen]))
+                own = pa.array(docs, mask=np.full(len(docs), chosen is not repeated))
+                yield pa.RecordBatch.from_arrays([batch.column("doc"), own, lists], ["doc", "own", "spans"])
 
     return run
 
@@ -147,9 +170,11 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keyed = docs.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID)))
-    spans = keyed.select("doc", "text").mapInArrow(_spans(min_words), "doc long, spans array<long>").select("doc", F.explode("spans").alias("span"))
-    keeper = F.min("doc").over(Window.partitionBy("span"))  # every span is shuffled once
-    repeated = spans.withColumn("keeper", keeper).where("doc <> keeper").groupBy("doc").agg(F.collect_set("span").alias("repeated"))
+    spans = keyed.select("doc", "text").mapInArrow(_spans(min_words), "doc long, own long, spans array<long>")
+    spans = spans.select("doc", "own", F.explode("spans").alias("span"))
+    keeper = F.min("doc").over(Window.partitionBy("span", "own"))  # every span is shuffled once
+    repeated = spans.withColumn("keeper", keeper).where("own is not null or doc <> keeper")
+    repeated = repeated.groupBy("doc").agg(F.collect_set("span").alias("repeated"))
     return (
         keyed.join(repeated, "doc", "left")
         .select("doc_id", "text", "repeated")

@@ -18,7 +18,7 @@ from cultiva.llm.line_dedup import LineRuns, drop_repeated_lines, line_report
 from cultiva.llm.mixing import mix_decisions, mixed
 from cultiva.llm.packing import cut, encoded, pack
 from cultiva.llm.shingle_join import near_duplicates, signatures, without_near_duplicates
-from cultiva.llm.span_dedup import drop_repeated_spans
+from cultiva.llm.span_dedup import _has_earlier, drop_repeated_spans
 from cultiva.llm.token_counts import frequent_words, token_counts
 from cultiva.session import scratch_path
 from tests.llm.odd_texts import PASSAGE, SCHEMA, rows, sentences
@@ -267,3 +267,18 @@ def test_long_near_duplicates_match_all_pairs(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_duplicates(rows, most_regions=None).collect()
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(i, least[g]) for i, g in enumerate(group)]
+
+
+def test_passage_in_every_document_stays_in_the_first(spark):
+    made = [(i, f"{sentences(1000 + i, 3)} {PASSAGE} {sentences(5000 + i, 3)}") for i in range(400)]
+    out = drop_repeated_spans(spark.createDataFrame(made, "doc_id long, text string").repartition(5)).collect()
+    core = " ".join(PASSAGE.split()[10:-10])
+    assert len(out) == 400 and [r["doc_id"] for r in out if core in r["text"]] == [0]
+    for r in out:
+        assert sentences(1000 + r["doc_id"], 2) in r["text"] and sentences(5000 + r["doc_id"], 3)[40:] in r["text"]
+
+
+def test_spans_with_a_smaller_document():
+    spans, docs = np.array([5, 7, 5, 9, 5, 7]), np.array([3, 3, 1, 1, 1, 3])
+    assert _has_earlier(spans, docs).tolist() == [True, False, False, False, False, False]
+    assert _has_earlier(spans[:0], docs[:0]).tolist() == []
