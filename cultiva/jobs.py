@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cultiva.plans import archive as _archive
+from cultiva.plans import audit as _audit
+from cultiva.plans import clock_shift as _shift
+from cultiva.plans import control_charts as _charts
 from cultiva.plans import differences as _diff
+from cultiva.plans import end_forecast as _end_forecast
 from cultiva.plans import excursions as _excursions
 from cultiva.plans import history as _history
 from cultiva.plans import interval_reports as _ir
@@ -25,6 +29,7 @@ from cultiva.plans import models as _models
 from cultiva.plans import recognition as _recognition
 from cultiva.plans import reconcile as _reconcile
 from cultiva.plans import repair as _repair
+from cultiva.plans import similar_stretches as _similar
 from cultiva.session import scratch_path
 from cultiva.sources import database as _db
 from cultiva.sources import landed as _landed
@@ -404,3 +409,23 @@ def phase_recognition_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_compressed_series(spark: SparkSession, folder: str) -> DataFrame:
     return _archive.archive_compressed_series(read_readings(spark, folder), read_sensor_map(spark, folder))
+
+
+def control_chart_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return _charts.control_chart_signals(*_rbp(spark, folder))
+
+
+def alignment_shift_search(spark: SparkSession, folder: str) -> DataFrame:
+    return _shift.alignment_shift_search(*_rbp(spark, folder), read_sensor_map(spark, folder))
+
+
+def batch_audit_record(spark: SparkSession, folder: str) -> DataFrame:
+    return _audit.batch_audit_record(*_rbp(spark, folder))
+
+
+def similar_stretch_search(spark: SparkSession, folder: str) -> DataFrame:
+    return _similar.similar_stretch_search(read_readings(spark, folder), read_batches(spark, folder))
+
+
+def cultivation_end_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _end_forecast.cultivation_end_forecast(*_rbp(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cultiva.functions.timecols import interval_seconds
 from cultiva.operators.intervals import current_in_phases
 from cultiva.plans.phase_analytics import FAULT_VALUE
-from cultiva.plans.phases import production_cultivation
+from cultiva.plans.phases import cultivation_spans
 
 CURVE = ["unit", "batch_id", "phase_start", "sensor"]
 #: A spread this small against the whole position's is rounding: the other curves are equal.
@@ -21,8 +21,7 @@ def batch_curves(readings: DataFrame, batches: DataFrame, phases: DataFrame) ->
     Columns: ``unit, batch_id, phase_start, sensor, offset_min, value``.  NaN and fault values are left out.  Phases of one batch with
     the same start are one, as long as the longest, so repeated interval rows don't repeat readings.
     """
-    spans = production_cultivation(batches, phases).groupBy("unit", "batch_id", "phase_start").agg(F.max("phase_end").alias("phase_end"))
-    inside = current_in_phases(readings.select("unit", "sensor", "ts", "value", "loaded_at"), spans)
+    inside = current_in_phases(readings.select("unit", "sensor", "ts", "value", "loaded_at"), cultivation_spans(batches, phases))
     offset = F.floor(interval_seconds(F.col("ts") - F.col("phase_start")) / 60).cast("long")
     clean = inside.where(~F.isnan("value") & (F.col("value") != FAULT_VALUE))
     return clean.groupBy(*CURVE, offset.alias("offset_min")).agg(F.avg("value").alias("value"))

@@ -49,6 +49,11 @@ def production_cultivation(
     return batch_phase_matches(b, p)
 
 
+def cultivation_spans(batches: DataFrame, phases: DataFrame) -> DataFrame:
+    """Production cultivations once each: ``unit, batch_id, phase_start`` and the latest ``phase_end`` recorded for them."""
+    return production_cultivation(batches, phases).groupBy("unit", "batch_id", "phase_start").agg(F.max("phase_end").alias("phase_end"))
+
+
 def phase_readings(
     readings: DataFrame,
     batches: DataFrame,

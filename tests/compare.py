@@ -37,6 +37,8 @@ def _norm(v, digits: int):
         return round(v, digits) + 0.0
     if isinstance(v, dt.timedelta):
         return ("td", round(v.total_seconds(), 6))
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
