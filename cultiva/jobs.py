@@ -26,6 +26,7 @@ from cultiva.plans import summary as _summary
 from cultiva.plans import ingest as _ingest
 from cultiva.plans import merge as _merge
 from cultiva.plans import models as _models
+from cultiva.plans import publication as _publication
 from cultiva.plans import recognition as _recognition
 from cultiva.plans import reconcile as _reconcile
 from cultiva.plans import repair as _repair
@@ -429,3 +430,11 @@ def similar_stretch_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def cultivation_end_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _end_forecast.cultivation_end_forecast(*_rbp(spark, folder))
+
+
+def refresh_published_results(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Publish the stored tables' results in a new store, then load the landed files and renew what they affect."""
+    store = _store(spark, folder, store_root, "publication")
+    if not store.commit_ids():
+        _publication.publish_results(store)
+    return _publication.refresh_published_results(read_landed(spark, folder), read_sensor_map(spark, folder), store)

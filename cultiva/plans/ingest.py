@@ -172,6 +172,15 @@ def load_interval_rows(landed: DataFrame, batches: DataFrame, phases: DataFrame)
     return out.select("table_name", "id", "unit", "start_date", "end_date", "label", "file_name", "line_no")
 
 
+def interval_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New interval rows as rows of ``batch_info`` and of ``batch_phase``."""
+    batches, phases = (
+        rows.where(F.col("table_name") == table).select("id", "unit", "start_date", "end_date", F.col("label").alias(label))
+        for table, label in (("batch_info", "batch_id"), ("batch_phase", "batch_phase"))
+    )
+    return batches, phases
+
+
 def assign_interval_ids(landed: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
     """Ids for new landed batch and phase rows: table_name, file_name, line_no, id."""
     return load_interval_rows(landed, batches, phases).select("table_name", "file_name", "line_no", "id")
@@ -273,12 +282,7 @@ def ingest_landed_files(
         return violations, 0
     readings = new_readings(landed, sensor_map).checkpoint(eager=True)
     intervals = load_interval_rows(landed, store.read("batch_info"), store.read("batch_phase")).checkpoint(eager=True)
-    batches = intervals.where(F.col("table_name") == "batch_info").select(
-        "id", "unit", "start_date", "end_date", F.col("label").alias("batch_id")
-    )
-    phases = intervals.where(F.col("table_name") == "batch_phase").select(
-        "id", "unit", "start_date", "end_date", F.col("label").alias("batch_phase")
-    )
+    batches, phases = interval_tables(intervals)
     n = readings.count() + intervals.count()
     store.commit({"readings": readings, "batch_info": batches, "batch_phase": phases}, commit_id=commit_id)
     return violations, n
@@ -287,12 +291,7 @@ def ingest_landed_files(
 def load_interval_files(spark: SparkSession, landed: DataFrame, store: TableStore) -> DataFrame:
     """Append landed batch and phase rows to the store with new ids and normalised batch ids."""
     rows = load_interval_rows(landed, store.read("batch_info"), store.read("batch_phase")).checkpoint(eager=True)
-    batches = rows.where(F.col("table_name") == "batch_info").select(
-        "id", "unit", "start_date", "end_date", F.col("label").alias("batch_id")
-    )
-    phases = rows.where(F.col("table_name") == "batch_phase").select(
-        "id", "unit", "start_date", "end_date", F.col("label").alias("batch_phase")
-    )
+    batches, phases = interval_tables(rows)
     store.commit({"batch_info": batches, "batch_phase": phases})
     return rows.select("table_name", "id", "unit", "start_date", "end_date", "label")
 
