@@ -22,12 +22,16 @@ from cultiva.functions.labels import normalize_missing as normalize_id
 from cultiva.functions.parsing import parse_timestamp, parse_value
 from cultiva.operators.joins import broadcast_if_small
 from cultiva.operators.numbering import sequential_ids
+from cultiva.session import scratch_path
+from cultiva.sources import fs
 from cultiva.sources import landed as L
 from cultiva.sources.store import TableStore
 
 KEY = ["unit", "sensor", "ts"]
 MAX_BATCH_ID_LENGTH = 10
 LANDED_KEY_BROADCAST_ROWS = 5_000_000
+#: Lines that a group of landed files holds on average.  Each group costs a pass over the stored readings of its days and a commit.
+LINES_PER_GROUP = 500_000
 
 
 def coerce_types(landed: DataFrame, sensor_map: DataFrame) -> DataFrame:
@@ -310,7 +314,8 @@ def quarantine_split(landed: DataFrame, readings: DataFrame, sensor_map: DataFra
     first = F.row_number().over(Window.partitionBy(*KEY).orderBy("received_at", "file_name", "line_no"))
     d = ok.join(hits, KEY, "left").withColumn("_first", first == 1)
     reason = F.when(F.col("_stored").isNotNull(), F.lit("in_store")).when(~F.col("_first"), F.lit("in_load"))
-    d = d.withColumn("reason", reason)
+    # Both results come from this one pass over the stored readings.
+    d = d.withColumn("reason", reason).checkpoint(eager=True)
     accepted = d.where(F.col("reason").isNull()).select(
         "unit",
         "sensor",
@@ -370,32 +375,42 @@ def incremental_ingest(
     landed: DataFrame,
     sensor_map: DataFrame,
     store: TableStore,
-    files_per_group: int = 25,
+    files_per_group: int | None = None,
     stop_after_groups: int | None = None,
 ) -> DataFrame:
     """Load landed files group by group in arrival order; each commit records its file names.
 
     A rerun reads the recorded names and skips those files, so a run that
     stopped anywhere resumes where it stopped and no file is loaded twice.
+    By default a group has as many files as hold ``LINES_PER_GROUP`` lines on average.
     ``stop_after_groups`` ends the run early (for restart drills).  Returns
     all readings appended by such loads.
     """
     done = store.read_committed("loaded_files", LOADED_FILES_SCHEMA).select("file_name")
     todo = landed.join(done, "file_name", "left_anti")
+    if files_per_group is None:
+        n = todo.agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines")).first()
+        files_per_group = max(1, n["files"] * LINES_PER_GROUP // max(1, n["lines"]))
     groups = file_groups(todo, files_per_group).checkpoint(eager=True)
     n_groups = groups.agg(F.max("group")).first()[0]
+    if n_groups is None:
+        return store.read_committed("readings")
+    # Each group's lines lie in a folder of their own, so that a group reads no others.
+    by_group = scratch_path(spark, "landed-groups")
+    lines = todo.join(broadcast_if_small(groups.select("file_name", "group"), L.HEADER_BROADCAST_ROWS), "file_name")
+    lines.repartitionByRange("group", "file_name", "line_no").write.partitionBy("group").parquet(by_group)
+    staged = spark.read.schema(lines.schema).parquet(by_group)
     start = len(store.commit_ids())
-    ran = 0
-    for g in range(0 if n_groups is None else int(n_groups) + 1):
-        if stop_after_groups is not None and ran >= stop_after_groups:
+    for g in range(int(n_groups) + 1):
+        if stop_after_groups is not None and g >= stop_after_groups:
             break
         names = groups.where(F.col("group") == g).select("file_name", "received_at")
-        part = todo.join(names.select("file_name"), "file_name", "left_semi")
+        part = staged.where(F.col("group") == g).drop("group")
         stored = store.read("readings", days=landed_days(part, sensor_map))
         accepted, quarantine = quarantine_split(part, stored, sensor_map)
         store.commit(
             {"readings": accepted, "quarantine": quarantine, "loaded_files": names},
             commit_id=f"{start + g:010d}",
         )
-        ran += 1
+    fs.delete_own_folder(spark, by_group)
     return store.read_committed("readings")

@@ -200,3 +200,17 @@ def test_column_rules_name_the_broken_rows(spark):
         ("readings", None, "reading_missing", None),
         ("readings", None, "reading_missing", None),
     ]
+
+
+def test_small_files_are_loaded_together(spark, inputs, scratch):
+    _, smap, readings = inputs
+    at = dt.datetime(2024, 7, 1)
+    lines = [
+        (f"U1_{k:08d}_Temp1.tsv", n, text, at + dt.timedelta(hours=k))
+        for k in range(30)
+        for n, text in ((1, "timestamp\tvalue"), (2, f"2024-07-01 00:{k:02d}:00\t30.5"))
+    ]
+    store = TableStore(spark, scratch)
+    out = ingest.incremental_ingest(spark, spark.createDataFrame(lines, LANDED_LINES_SCHEMA), smap, store)
+    assert out.count() == 30
+    assert len(store.commit_ids()) == 1
