@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cultiva.functions.labels import normalize_missing
 from cultiva.functions.timecols import nearest_minute, seconds_between
 from cultiva.operators.alignment import SENSOR_MAP_MAX_ROWS, SENSOR_TYPES
-from cultiva.operators.current import current_readings
+from cultiva.operators.current import current_readings, tasks_for
 from cultiva.operators.intervals import interval_extent, near_intervals, range_join
 from cultiva.operators.joins import broadcast_if_small
 from cultiva.operators.timeline import add_in_force, in_force
@@ -25,7 +25,7 @@ def minute_values(readings: DataFrame, sensor_map: DataFrame) -> DataFrame:
     with their mean.  The readings are shuffled once, on (unit, minute).
     """
     types = broadcast_if_small(sensor_map.select("sensor", "sensor_type").distinct(), SENSOR_MAP_MAX_ROWS)
-    current = current_readings(readings.withColumn("minute", nearest_minute("ts")), cluster_by=["unit", "minute"])
+    current = current_readings(readings.withColumn("minute", nearest_minute("ts")), cluster_by=["unit", "minute"], tasks=tasks_for(readings))
     clean = current.where(~F.isnan("value") & (F.col("value") != FAULT_VALUE))
     probes = clean.groupBy("unit", "minute", "sensor").agg(F.avg("value").alias("value")).join(types, "sensor", "left")
     values = []

@@ -4,10 +4,13 @@ import datetime as dt
 import random
 from collections import Counter
 
+from cultiva.operators import current
 from cultiva.operators.alignment import asof_pairs, minute_pairs
 from cultiva.operators.intervals import range_join
 from cultiva.operators.runs import coalesce_runs, overlapping_pairs, split_by_month
 from cultiva.operators.timeseries import trailing_stats, with_next
+from cultiva.plans import readings_reports
+from cultiva.sources.tables import READINGS_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -169,3 +172,14 @@ def test_minute_pairs_and_asof_equal_brute_force(spark):
             want_asof[b[2]] = best[2]
     got_asof = {r["ts_2"]: r["ts_1"] for r in asof_pairs(d2, d1, max_lag_seconds=120).collect()}
     assert {k: v for k, v in got_asof.items()} == want_asof
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 10)
+    at = dt.datetime(2024, 6, 1)
+    rows = [("U1", "temp1", at + dt.timedelta(hours=k), 1.0, "a.tsv", at + dt.timedelta(days=9)) for k in range(200)]
+    readings = spark.createDataFrame(rows + rows[:50], READINGS_SCHEMA)
+    assert readings_reports._day_clustered_current(readings).rdd.getNumPartitions() == 25
+    assert readings_reports.reading_gaps(readings).count() == 199
+    assert readings_reports.check_unique_readings(readings).count() == 50
+    assert readings_reports.minute_grid_interpolation(readings).count() == 199 * 60 + 1
