@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cultiva.functions.labels import is_production
 from cultiva.functions.timecols import time_bin
+from cultiva.operators.current import tasks_for
 from cultiva.operators.intervals import batch_phase_matches, interval_extent, near_intervals, range_join, valid_interval
 from cultiva.operators.runs import coalesce_runs
 from cultiva.operators.timeseries import DAY
@@ -25,9 +26,10 @@ def batch_loads(readings: DataFrame, spans: DataFrame) -> DataFrame:
     bounds = {"ts": "ts", "start": "run_start", "end": "run_end"}
     extent = interval_extent(spans, start="run_start", end="run_end")
     stored = readings.select("unit", "sensor", "ts", "value", "source_file", "loaded_at")
-    near = near_intervals(stored, spans, extent, **bounds)
+    key = ["unit", "sensor", "ts"]
+    near = near_intervals(stored, spans, extent, **bounds).repartition(*filter(None, [tasks_for(readings)]), *key)
     # Of rows written twice by one load only the last has another load, or nothing, behind it.
-    later = F.lead(F.struct("loaded_at")).over(Window.partitionBy("unit", "sensor", "ts").orderBy("loaded_at"))
+    later = F.lead(F.struct("loaded_at")).over(Window.partitionBy(*key).orderBy("loaded_at"))
     once = near.withColumn("later", later).where(F.col("later").isNull() | ~F.col("later.loaded_at").eqNullSafe(F.col("loaded_at")))
     current = F.col("later").isNull()
     bad = F.isnan("value") | (F.col("value") == FAULT_VALUE)
