@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cultiva.functions.timecols import seconds_between, time_bin
 from cultiva.operators.alignment import SENSOR_MAP_MAX_ROWS
-from cultiva.operators.current import current_readings
+from cultiva.operators.current import current_readings, tasks_for
 from cultiva.operators.intervals import interval_extent, near_intervals, range_join
 from cultiva.operators.joins import broadcast_if_small
 from cultiva.operators.timeseries import DAY, with_next
@@ -136,7 +136,7 @@ def archive_compressed_series(
     errors = F.coalesce(*[F.when(F.col("sensor_type") == t, F.lit(float(e))) for t, e in max_error.items()], F.lit(0.0))
     types = broadcast_if_small(sensor_map.select("sensor", errors.alias("max_error")).distinct(), SENSOR_MAP_MAX_ROWS)
     spans = stored.withColumn("span", time_bin("ts", span_seconds))
-    current = current_readings(spans, cluster_by=[*SERIES, "span"]).where(~F.isnan("value"))
+    current = current_readings(spans, cluster_by=[*SERIES, "span"], tasks=tasks_for(readings)).where(~F.isnan("value"))
     typed = current.join(types, "sensor", "left").fillna(0.0, ["max_error"])
     kept = _join_spans(typed.groupBy(*SERIES, "span").applyInPandas(_thin_span, _KEPT).checkpoint(eager=True))
 
