@@ -43,7 +43,8 @@ def encoded(texts: list[str], path: str) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit numbers."""
     cache = shared_cache("ids", path, lambda: WordCache(path, _id_bytes, bytes.__add__, fold_case=True))
     special = [s for s in special_strings(path) if any(c.isspace() for c in s)]
-    words = [_words(t) for t in texts]
+    # The tokenizer ignores case but in special tokens, so fewer words differ in lower case.
+    words = [_words(t.lower() if t.isascii() and "<" not in t else t) for t in texts]
     cache.learn(set().union(*words) if words else set())
     for text, parts in zip(texts, words, strict=True):
         if special and any(s in text for s in special):

@@ -20,6 +20,7 @@ from cultiva.llm.packing import cut, encoded, pack
 from cultiva.llm.shingle_join import near_duplicates, signatures, without_near_duplicates
 from cultiva.llm.span_dedup import _has_earlier, drop_repeated_spans
 from cultiva.llm.token_counts import frequent_words, token_counts
+from cultiva.llm.wordcache import WholeWords, tokenizer
 from cultiva.session import scratch_path
 from tests.llm.odd_texts import PASSAGE, SCHEMA, rows, sentences
 
@@ -282,3 +283,14 @@ def test_spans_with_a_smaller_document():
     spans, docs = np.array([5, 7, 5, 9, 5, 7]), np.array([3, 3, 1, 1, 1, 3])
     assert _has_earlier(spans, docs).tolist() == [True, False, False, False, False, False]
     assert _has_earlier(spans[:0], docs[:0]).tolist() == []
+
+
+def test_words_encoded_together_come_apart_again():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(3)
+    # Made-up words: letters of several lengths in UTF-8, in any order.
+    words = ["".join(rng.choices("etaoinshrdluéüßñçğ", k=rng.randint(1, 14))) for _ in range(20_000)] + ["a", "x" * 5000]
+    want = [e.ids for e in tokenizer(path).encode_batch(words, add_special_tokens=False)]
+    assert WholeWords.of(path).ids(words) == want
+    assert WholeWords.of(path).ids([]) == []
+    assert WholeWords.of(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) is None
