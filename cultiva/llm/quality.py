@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cultiva.llm.scratch import text_slices
+from cultiva.llm.scratch import release_memory, text_slices
 from cultiva.llm.words import text_block
 
 #: Labelled documents that the model is trained on, at most.
@@ -26,6 +26,8 @@ MAX_TRAINING_DOCS = 10_000
 #: Passages of a document that the model is trained on, at most; longer texts give evenly spaced ones.  Scores use all passages.
 MAX_TRAINING_PASSAGES = 32
 PASSAGE_BYTES = 512
+#: Texts that are encoded at once.  Encoding takes about 80 bytes for each byte of text.
+BLOCK_BYTES = 1 << 20
 #: Buckets that byte trigrams are hashed into.
 BUCKETS = 256
 THRESHOLD = 0.7
@@ -113,11 +115,13 @@ class AttentionModel:
         out = {"W": x.T @ dh, "b": dh.sum(0), "V": h.T @ dt, "U": h.T @ dg, "w": (t * g).T @ ds, "c": f["z"].T @ dy, "d": dy.sum(keepdims=True)}
         return {k: v + (_DECAY if k == "W" else 1e-4) * p[k] for k, v in out.items()}
 
-    def fit(self, bags: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> AttentionModel:
+    def fit(self, x: np.ndarray, sizes: list[int], labels: np.ndarray, seed: int = 0) -> AttentionModel:
+        """Learn from consecutive bags of ``sizes`` passages in ``x``, which is scaled in place, as it is large."""
         rng = np.random.default_rng(seed)
-        everything = np.concatenate(bags)
-        self.mean, self.scale = everything.mean(0), everything.std(0) + np.float32(0.01)
-        bags = [(b - self.mean) / self.scale for b in bags]
+        self.mean, self.scale = x.mean(0), x.std(0) + np.float32(0.01)
+        x -= self.mean
+        x /= self.scale
+        bags = np.split(x, np.cumsum(sizes)[:-1])
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
         v = {k: np.zeros_like(x) for k, x in self.p.items()}
         step = 0
@@ -141,7 +145,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, most=BLOCK_BYTES):
         x, first = passages(*text_block(batch.column("text")))
         ends = [*first[1:], len(x)]
         chosen = [np.unique(np.linspace(a, b - 1, min(b - a, MAX_TRAINING_PASSAGES)).astype(int)) for a, b in zip(first, ends, strict=True)]
@@ -168,15 +172,20 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
         model.p = {k: np.zeros_like(v) for k, v in model.p.items()}
         model.p["d"] += 4.0 * (2 * targets.mean() - 1 if len(targets) else 0)
         return model
-    bags = [np.frombuffer(r["passages"], np.float32).reshape(-1, N_FEATURES) for r in rows]
-    return model.fit(bags, targets)
+    sizes = [len(r["passages"]) // (4 * N_FEATURES) for r in rows]
+    x = np.frombuffer(bytearray().join(r["passages"] for r in rows), np.float32).reshape(-1, N_FEATURES)
+    del rows
+    model.fit(x, sizes, targets)
+    del x
+    release_memory()
+    return model
 
 
 def _scored(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """``docs`` with a ``quality_score`` for the whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=BLOCK_BYTES):
             scores = model.scores(*passages(*text_block(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "quality_score"])
 
@@ -193,7 +202,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     model = train(plain, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=BLOCK_BYTES):
             scores = model.scores(*passages(*text_block(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 

@@ -27,8 +27,8 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _release_memory() -> None:
-    """Give memory that earlier tasks of this worker have freed back to the system."""
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
     if trim:
@@ -38,20 +38,23 @@ def _release_memory() -> None:
 def free_word_caches() -> None:
     """Give back the memory that tokenizing tasks left in this worker; tasks without texts call it before they start."""
     wordcache.forget()
-    _release_memory()
+    release_memory()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", keep_words: bool = False) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about four megabytes of text (a longer text stays whole).
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", keep_words: bool = False, most: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about four megabytes of text, or ``most`` bytes (a longer text stays whole).
 
     Tokenizing tasks ``keep_words`` from task to task and get one megabyte at a time; in other tasks the worker
-    first forgets the words that they left in it.
+    first forgets the words that they left in it.  After the last batch, freed memory goes back to the system, since
+    an idle worker stays beside the steps that follow.
     """
     if keep_words:
-        _release_memory()
+        release_memory()
     else:
         free_word_caches()
-    most = WORD_BLOCK_BYTES if keep_words else BLOCK_BYTES
+    most = most or (WORD_BLOCK_BYTES if keep_words else BLOCK_BYTES)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -63,3 +66,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", keep_wo
                 first, held = i, 0
             held += size
         yield batch.slice(first)
+    batch = None
+    release_memory()

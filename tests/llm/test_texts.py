@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,6 +18,7 @@ from cultiva.llm.licences import licence_labels
 from cultiva.llm.line_dedup import LineRuns, drop_repeated_lines, line_report
 from cultiva.llm.mixing import mix_decisions, mixed
 from cultiva.llm.packing import cut, encoded, pack
+from cultiva.llm.scratch import text_slices
 from cultiva.llm.shingle_join import near_duplicates, signatures, without_near_duplicates
 from cultiva.llm.span_dedup import _has_earlier, drop_repeated_spans
 from cultiva.llm.token_counts import frequent_words, token_counts
@@ -294,3 +296,13 @@ def test_words_encoded_together_come_apart_again():
     assert WholeWords.of(path).ids(words) == want
     assert WholeWords.of(path).ids([]) == []
     assert WholeWords.of(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) is None
+
+
+def test_text_blocks_hold_as_much_as_asked_for():
+    # Made-up texts: a null, a long one that stays whole, and short ones.
+    texts = [None, "a" * 250, *["b" * 40] * 5, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    blocks = [b.column("text").to_pylist() for b in text_slices(iter([batch]), most=100)]
+    assert sum(blocks, []) == texts
+    assert all(len(b) == 1 or sum(len(t or "") for t in b) <= 100 for b in blocks[1:])
+    assert [len(b) for b in blocks] == [2, 2, 2, 2]
