@@ -5,12 +5,13 @@ letters, digits and marks.  Gated attention (Ilse, Tomczak and Welling, 2018) we
 passages, and the weighted mean is scored.  Only documents are labelled; the attention learns by
 itself which passages give a bad document away.
 
-The model is trained on the driver with a bounded sample of labelled documents.  Scoring is one pass over
+The model is trained in one task with a bounded sample of labelled documents; only its weights reach the driver.  Scoring is one pass over
 the texts in the map tasks.  A score depends on the text alone.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cultiva.llm.scratch import release_memory, text_slices
+from cultiva.llm.scratch import free_word_caches, release_memory, text_slices
 from cultiva.llm.words import text_block
 
 #: Labelled documents that the model is trained on, at most.
@@ -153,6 +154,31 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(values, pa.binary())], ["label", "passages"])
 
 
+def _fitted(encoded: bytes | bytearray, sizes: list[int], targets: np.ndarray) -> AttentionModel:
+    """A model of consecutive documents of ``sizes`` encoded passages; with one kind of label at most, it scores every text alike."""
+    model = AttentionModel(N_FEATURES)
+    if len(set(targets)) < 2:
+        model.p = {k: np.zeros_like(v) for k, v in model.p.items()}
+        model.p["d"] += 4.0 * (2 * targets.mean() - 1 if len(targets) else 0)
+        return model
+    return model.fit(np.frombuffer(encoded, np.float32).reshape(-1, N_FEATURES), sizes, targets)
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the model fitted to all encoded documents of the task."""
+    free_word_caches()
+    encoded, sizes, targets = bytearray(), [], []
+    for batch in batches:
+        targets += batch.column("label").to_pylist()
+        for value in batch.column("passages"):
+            encoded += value.as_buffer()
+            sizes.append(len(value.as_buffer()) // (4 * N_FEATURES))
+    model = pickle.dumps(_fitted(encoded, sizes, np.array(targets)))
+    del encoded
+    release_memory()
+    yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
+
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> AttentionModel:
     """A model fitted to at most ``max_docs`` documents of ``labels(doc_id, quality)`` outside the held-out part.
 
@@ -162,23 +188,13 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
     chosen = (
         known.groupBy("doc_id").agg(F.max("quality").cast("double").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_docs)
     )
-    rows = (
+    encoded = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-        .mapInArrow(_encode, "label double, passages binary").collect()
+        .mapInArrow(_encode, "label double, passages binary").withColumn("place", F.monotonically_increasing_id())
     )
-    model = AttentionModel(N_FEATURES)
-    targets = np.array([r["label"] for r in rows])
-    if len(set(targets)) < 2:
-        model.p = {k: np.zeros_like(v) for k, v in model.p.items()}
-        model.p["d"] += 4.0 * (2 * targets.mean() - 1 if len(targets) else 0)
-        return model
-    sizes = [len(r["passages"]) // (4 * N_FEATURES) for r in rows]
-    x = np.frombuffer(bytearray().join(r["passages"] for r in rows), np.float32).reshape(-1, N_FEATURES)
-    del rows
-    model.fit(x, sizes, targets)
-    del x
-    release_memory()
-    return model
+    # The order of the examples decides the fit, so it is that of the documents however the shuffle delivers them.
+    fitted = encoded.repartition(1).sortWithinPartitions("place").mapInArrow(_fit, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else _fitted(b"", [], np.array([]))
 
 
 def _scored(docs: DataFrame, model: AttentionModel) -> DataFrame:

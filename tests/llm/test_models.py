@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cultiva.llm.components import components
-from cultiva.llm.quality import MAX_TRAINING_PASSAGES, N_FEATURES, _encode, good_documents, quality_scores
+from cultiva.llm.quality import MAX_TRAINING_PASSAGES, N_FEATURES, AttentionModel, _encode, good_documents, quality_scores
 from cultiva.llm.vector_dedup import near_vectors
 from tests.llm.odd_texts import sentences
 
@@ -54,6 +54,13 @@ def test_quality_is_learned_from_labels(spark):
     assert quality_scores(docs.where("false"), labels).isEmpty()
 
 
+def test_quality_is_not_learned_on_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(AttentionModel, "fit", None)  # in this process alone
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "plain words").otherwise("#### 0000").alias("text"))
+    out = quality_scores(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))).collect()
+    assert len(out) == 40 and all(r["predicted"] == r["doc_id"] % 2 for r in out)
+
+
 def test_quality_tells_words_from_shuffled_letters(spark):
     # Made-up junk: the same letters, digits and marks as ordinary sentences, in any order.
     rng = random.Random(8)
