@@ -7,7 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cultiva.operators import current
+from cultiva.plans.differences import difference_rows
 from cultiva.plans.excursions import golden_profile_excursions
+from cultiva.plans.phases import phase_readings
 from cultiva.plans.recognition import phase_recognition_model
 from cultiva.sources.tables import BATCH_INFO_SCHEMA, BATCH_PHASE_SCHEMA, READINGS_SCHEMA, SENSOR_MAP_SCHEMA
 from tests.landed_data import SENSOR_MAP
@@ -106,3 +109,18 @@ def test_recognition_on_stored_tables(spark, data_root):
     scores = {r[0]: r[1] for r in found.join(truth, inside).rollup("label").agg(right).collect()}
     assert scores.pop(None) >= 0.9
     assert len(scores) == 3 and min(scores.values()) >= 0.8
+
+
+@pytest.mark.parametrize("job", [difference_rows, phase_readings])
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 100)
+    at = "timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 0, {})"
+    readings = spark.range(2000).selectExpr(
+        "'U1' unit", "if(id % 2 = 0, 'temp1', 'temp2') sensor", at.format("id * 30") + " ts", "20.0D value", "'f' source_file", at.format("0") + " loaded_at"
+    )
+    span = ["'U1' unit", at.format("0") + " start_date", at.format("90000") + " end_date"]
+    batches = spark.range(1).selectExpr("id", *span, "'KA1' batch_id")
+    phases = spark.range(1).selectExpr("id", *span, "'cultivation' batch_phase")
+    plan = job(readings, batches, phases)._jdf.queryExecution().toString()
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    assert job(readings, batches, phases).count() == (999 if job is difference_rows else 2000)
