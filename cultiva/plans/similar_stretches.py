@@ -49,7 +49,7 @@ def similar_stretch_search(
     shape = [r["value"] for r in wanted.orderBy("minute").collect()]  # `length` values at most
     complete = len(shape) == length
     middle = sum(shape) / length
-    centred = F.array(*[F.lit(v - middle) for v in shape]) if complete else F.array(F.lit(0.0))
+    centred = [v - middle for v in shape] if complete else [0.0] * length
 
     rows = batches.where(is_production("batch_id") & valid_interval("start_date", "end_date") & F.lit(complete))
     spans = rows.select("unit", "batch_id", "start_date", "end_date").distinct()
@@ -59,12 +59,17 @@ def similar_stretch_search(
     minutes = range_join(_curve(near, sensor), spans, ts="minute", **bounds, extent=extent)
 
     number = F.floor(whole_seconds("minute") / 60)
-    ahead = Window.partitionBy("unit", "batch_id", "start_date", "end_date").orderBy("number").rangeBetween(0, length - 1)
-    runs = minutes.withColumn("number", number).withColumn("run", F.collect_list("value").over(ahead)).where(F.size("run") == length)
+    # The minutes of a run are columns of its first minute's row: sums over columns are far cheaper than over arrays.
+    order = Window.partitionBy("unit", "batch_id", "start_date", "end_date").orderBy("number")
+    run = ["value"] + [f"value_{i}" for i in range(1, length)]
+    ahead = {c: F.lead("value", i).over(order) for i, c in enumerate(run) if i}
+    runs = minutes.withColumn("number", number).withColumns(ahead | {"last": F.lead("number", length - 1).over(order)})
+    runs = runs.where(F.col("last") == F.col("number") + length - 1)
     own = (F.col("unit") == unit) & (F.abs(F.col("number") - F.floor(whole_seconds(instant(first_minute)) / 60)) < length)
-    total = F.aggregate("run", F.lit(0.0), lambda acc, v: acc + v)
-    off = F.zip_with("run", centred, lambda v, c: v - F.col("mean") - c)
-    squares = F.aggregate(off, F.lit(0.0), lambda acc, d: acc + d * d)
+    total, squares = F.lit(0.0), F.lit(0.0)
+    for c, v in zip(run, centred, strict=True):
+        off = F.col(c) - F.col("mean") - F.lit(v)
+        total, squares = total + F.col(c), squares + off * off
     distances = runs.where(~own).withColumn("mean", total / length).withColumn("distance", F.sqrt(squares / length))
     best = F.min(F.struct("distance", "minute"))
     return distances.groupBy("unit", "batch_id").agg(best["minute"].alias("first_minute"), best["distance"].alias("distance"))
