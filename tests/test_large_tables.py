@@ -35,3 +35,9 @@ def test_runs_of_minutes_are_not_collected_into_arrays(tables, capsys):
     found = similar_stretch_search(*tables[:2], unit="U1", first_minute=T, length=7)
     assert "collect_list" not in _plan(found, capsys)
     assert [tuple(r) for r in found.collect()] == [("U1", "KA00010001", T + dt.timedelta(minutes=7), 0.0)]
+
+
+def test_minutes_are_not_sorted_to_meet_their_model(tables, capsys):
+    scored = difference_anomaly_model(*tables)
+    assert "SortMergeJoin" not in _plan(scored, capsys)
+    assert scored.count() == 180
