@@ -31,6 +31,10 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_merge_sorts_readings_once(tables, capsys):
+    assert _plan(merge_readings(None, tables[0]), capsys).count("Sort [") == 1
+
+
 def test_runs_of_minutes_are_not_collected_into_arrays(tables, capsys):
     found = similar_stretch_search(*tables[:2], unit="U1", first_minute=T, length=7)
     assert "collect_list" not in _plan(found, capsys)
